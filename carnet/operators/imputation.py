@@ -107,9 +107,13 @@ def group_modes(df: DataFrame, by: str, col: str) -> DataFrame:
     return df.where(F.col(by).isNotNull()).groupBy(by).agg(F.mode(col, True).alias(col))
 
 
-def impute_group_mode(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Fill nulls of ``col`` with its mode within the row's ``by`` group."""
-    return fill_from_groups(df, group_modes(df, by, col), by, [col])
+def impute_group_mode(df: DataFrame, col: str, by: str, stats_from: DataFrame | None = None) -> DataFrame:
+    """Fill nulls of ``col`` with its mode within the row's ``by`` group.
+
+    ``stats_from`` takes the modes from another frame with the same ``by`` and
+    ``col`` values (an earlier, shorter plan of the same rows).
+    """
+    return fill_from_groups(df, group_modes(stats_from if stats_from is not None else df, by, col), by, [col])
 
 
 def row_mean(cols: Sequence[str]) -> Column:

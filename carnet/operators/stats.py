@@ -57,70 +57,87 @@ def _bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.least(F.lit(bins), (F.lit(1) + F.floor(F.lit(bins) * (v - lo) / (hi - lo))).cast("int"))
 
 
-def _widened_bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
-    """Scalar min and max of ``col``, widened by 0.5 each way when equal."""
-    b = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).select(
-        F.struct(
-            F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
-            F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"),
-        )
-    ).scalar()
-    return b.getField("lo"), b.getField("hi")
+def _widen(lo: Column, hi: Column) -> tuple[Column, Column]:
+    """Bounds widened by 0.5 each way when they are equal."""
+    return (F.when(lo == hi, lo - 0.5).otherwise(lo), F.when(lo == hi, hi + 0.5).otherwise(hi))
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     """Counts of each column's non-null values in ``bins`` equal-width bins, empty bins included.
 
-    Values are counted per (column, bin) with map-side combining; the empty bins
-    come from a generated sequence per column, so output is exactly ``bins`` rows
-    per column with values, and none for a column without values.
+    Two passes whatever the number of columns: one aggregate gives every
+    column's bounds (used as a scalar subquery), and one grouped count over the
+    columns unpivoted gives the non-empty bins, combined map-side. Empty bins
+    come from a generated grid per column, so a column with values has exactly
+    ``bins`` rows and a column without values has none.
     """
-    parts = []
-    for c in cols:
-        lo, hi = _widened_bounds(df, c)
-        counts = (
-            df.where(F.col(c).isNotNull())
-            .groupBy(_bin(F.col(c), lo, hi, bins).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        grid = (
-            df.agg(F.count(c).alias("__values"))
-            .where(F.col("__values") > 0)
-            .select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-        )
-        width = (hi - lo) / bins
-        parts.append(
-            grid.join(counts, "bin", "left").select(
-                F.lit(c).alias("column_name"), F.col("bin").cast("int").alias("bin"),
-                (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
-                (lo + F.col("bin") * width).alias("bin_hi"),
-                F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    bounds = df.agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(f"b{i}") for i, c in enumerate(cols)])
+    b = bounds.select(F.struct(*[f"b{i}" for i in range(len(cols))])).scalar()
+    lo_hi = {c: _widen(b.getField(f"b{i}").getField("lo"), b.getField(f"b{i}").getField("hi")) for i, c in enumerate(cols)}
+
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
+                                         for c in cols]))).where(F.col("v").isNotNull())
+    lo = _pick(F.col("column_name"), {c: lo_hi[c][0] for c in cols})
+    hi = _pick(F.col("column_name"), {c: lo_hi[c][1] for c in cols})
+    counts = long.groupBy("column_name", _bin(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+
+    grid = bounds.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"b{i}.lo").alias("__lo")) for i, c in enumerate(cols)
+    ]))).where(F.col("__lo").isNotNull()).select("column_name", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    width = (hi - lo) / bins
+    return grid.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", F.col("bin").cast("int").alias("bin"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
+        (lo + F.col("bin") * width).alias("bin_hi"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+    )
+
+
+def _pick(key: Column, values: dict[str, Column]) -> Column:
+    """The value for ``key`` from a small literal table of columns."""
+    expr = None
+    for k, v in values.items():
+        expr = F.when(key == F.lit(k), v) if expr is None else expr.when(key == F.lit(k), v)
+    return expr
 
 
 def scatter_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 20) -> DataFrame:
-    """Counts of complete (x, y) rows per cell of a bins x bins grid, non-empty cells only."""
-    parts = []
-    for x, y in pairs:
-        complete = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        xlo, xhi = _widened_bounds(complete, x)
-        ylo, yhi = _widened_bounds(complete, y)
-        parts.append(
-            complete.groupBy(
-                _bin(F.col(x), xlo, xhi, bins).alias("x_bin"), _bin(F.col(y), ylo, yhi, bins).alias("y_bin")
-            )
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(x).alias("x_col"), F.lit(y).alias("y_col"), "x_bin", "y_bin", "n")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Counts of complete (x, y) rows per cell of a bins x bins grid, non-empty cells only.
+
+    Each pair is binned over its own complete rows. As for ``histogram``, one
+    aggregate gives all bounds and one grouped count gives all cells.
+    """
+    def complete(x: str, y: str) -> Column:
+        return F.col(x).isNotNull() & F.col(y).isNotNull()
+
+    aggs = []
+    for i, (x, y) in enumerate(pairs):
+        ok = complete(x, y)
+        aggs += [F.struct(F.min(F.when(ok, F.col(x))).alias("lo"), F.max(F.when(ok, F.col(x))).alias("hi")).alias(f"x{i}"),
+                 F.struct(F.min(F.when(ok, F.col(y))).alias("lo"), F.max(F.when(ok, F.col(y))).alias("hi")).alias(f"y{i}")]
+    b = df.agg(*aggs).select(F.struct(*[f"{a}{i}" for i in range(len(pairs)) for a in "xy"])).scalar()
+
+    def bound(axis: str, i: int) -> tuple[Column, Column]:
+        f = b.getField(f"{axis}{i}")
+        return _widen(f.getField("lo"), f.getField("hi"))
+
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
+        for i, (x, y) in enumerate(pairs)
+    ]))).where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
+    key = F.col("pair").cast("string")
+    xlo = _pick(key, {str(i): bound("x", i)[0] for i in range(len(pairs))})
+    xhi = _pick(key, {str(i): bound("x", i)[1] for i in range(len(pairs))})
+    ylo = _pick(key, {str(i): bound("y", i)[0] for i in range(len(pairs))})
+    yhi = _pick(key, {str(i): bound("y", i)[1] for i in range(len(pairs))})
+    counts = long.groupBy("pair", _bin(F.col("xv"), xlo, xhi, bins).alias("x_bin"), _bin(F.col("yv"), ylo, yhi, bins).alias("y_bin")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    names = {str(i): (F.lit(x), F.lit(y)) for i, (x, y) in enumerate(pairs)}
+    return counts.select(
+        _pick(key, {k: v[0] for k, v in names.items()}).alias("x_col"),
+        _pick(key, {k: v[1] for k, v in names.items()}).alias("y_col"),
+        "x_bin", "y_bin", "n",
+    )
 
 
 def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) -> DataFrame:

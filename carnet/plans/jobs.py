@@ -24,8 +24,14 @@ RAW_TABLES = ("students_raw", "schools_raw", "regions_raw")
 
 # ---------------------------------------------------------------- the cleaning chain
 
+def _checkpointed(spark: SparkSession):
+    """Materialise a frame once in the session's shared checkpoint folder."""
+    checkpoint_root(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 def _through(spark: SparkSession, source_dir: str, step: str) -> DataFrame:
-    return students.students_through(students_raw(spark, source_dir), step)
+    return students.students_through(students_raw(spark, source_dir), step, _checkpointed(spark))
 
 
 def drop_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def fill_missing_average(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return students.silver_students(students_raw(spark, source_dir))
+    return students.silver_students(students_raw(spark, source_dir), _checkpointed(spark))
 
 
 def silver_schools(spark: SparkSession, source_dir: str) -> DataFrame:

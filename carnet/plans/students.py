@@ -111,23 +111,40 @@ STEPS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
 STEP_NAMES = tuple(name for name, _ in STEPS)
 
 
-def students_through(raw: DataFrame, last_step: str) -> DataFrame:
-    """The raw student rows after every step of the chain up to ``last_step`` included."""
+def students_through(raw: DataFrame, last_step: str,
+                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The raw student rows after every step of the chain up to ``last_step`` included.
+
+    Imputation reads the cleaned rows several times (global modes, medians by
+    grade, medians by school, scholarship modes). ``materialize``, when given, is
+    applied once to the cleaned rows before imputation, typically a checkpoint to
+    shared storage, so that those reads do not each re-run deduplication.
+    Scholarship modes are taken from the rows after mode filling: the median fill
+    in between changes neither parent education nor scholarship.
+    """
     if last_step == "drop_duplicate_rows":
         return drop_duplicate_rows(raw)
     if last_step not in STEP_NAMES:
         raise ValueError(f"unknown step {last_step!r}")
     df = raw.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS)
+    after_modes = None
     for name, step in STEPS:
-        df = step(df)
+        if name == "impute_scholarship_mode":
+            df = imputation.impute_group_mode(df, "scholarship", "parent_education", stats_from=after_modes)
+        else:
+            df = step(df)
         if name == last_step:
             return df
+        if name == "gender_from_first_name" and materialize is not None:
+            df = materialize(df)
+        if name == "impute_mode":
+            after_modes = df
     raise AssertionError("unreachable")
 
 
-def silver_students(raw: DataFrame) -> DataFrame:
+def silver_students(raw: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Deduplicated, cleaned, typed and imputed students."""
-    return students_through(raw, "recompute_average")
+    return students_through(raw, "recompute_average", materialize)
 
 
 # ---------------------------------------------------------------- dimensions
