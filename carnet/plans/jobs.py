@@ -464,3 +464,69 @@ def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """School ids holding at least ``share`` of raw student rows."""
     return stats.heavy_hitters(students_raw(spark, source_dir), "school_id", share)
+
+
+# ---------------------------------------------------------------- jobs that write
+# Each writes under a new folder in the session's shared checkpoint location and
+# returns what a reader of the written outputs sees.
+
+def _raw_tables(spark: SparkSession, source_dir: str):
+    from carnet.plans.layers import RawTables
+
+    return RawTables(students_raw(spark, source_dir), schools_raw(spark, source_dir), regions_raw(spark, source_dir))
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the raw tables as bronze and report each table's shape."""
+    from carnet.plans.layers import bronze_ingest as ingest
+    from carnet.session import scratch_dir
+
+    return ingest(spark, _raw_tables(spark, source_dir), scratch_dir(spark, "bronze"))
+
+
+def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write silver, then the scored master, nine KPI tables and the export; returns the master."""
+    from carnet.plans import layers
+    from carnet.session import scratch_dir
+
+    target = scratch_dir(spark, "gold")
+    silver = layers.silver_build(spark, _raw_tables(spark, source_dir), target)
+    return layers.gold_build(spark, silver, target)
+
+
+def bi_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboard CSV export, read back with the master's types."""
+    from carnet.plans import layers
+    from carnet.session import scratch_dir
+
+    target = scratch_dir(spark, "export")
+    silver = layers.silver_build(spark, _raw_tables(spark, source_dir), target)
+    master = layers.gold_build(spark, silver, target)
+    return layers.read_bi_export(spark, f"{target}/gold_csv/bi_export", layers.bi_schema(master))
+
+
+def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload silver into the catalog and rebuild the master and six KPI tables there."""
+    from carnet.plans import layers
+    from carnet.session import scratch_dir
+
+    home = scratch_dir(spark, "warehouse")
+    silver = layers.silver_build(spark, _raw_tables(spark, source_dir), home)
+    return layers.warehouse_publish(spark, silver, home)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole refresh, raw to published tables; returns the published regional KPI."""
+    from carnet.plans import layers
+    from carnet.session import scratch_dir
+
+    out = layers.full_refresh(spark, _raw_tables(spark, source_dir), scratch_dir(spark, "refresh"))
+    return kpis.sort_by_metric(out, "taux_reussite_pct", ["region"])
+
+
+def incremental_students_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge landing days one at a time into a bronze table keyed by id; returns the merged table."""
+    from carnet.session import scratch_dir
+    from carnet.streaming.incremental import incremental_merge
+
+    return incremental_merge(spark, students_raw(spark, source_dir), scratch_dir(spark, "merge"))

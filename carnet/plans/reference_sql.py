@@ -454,6 +454,25 @@ APPROX_FREQUENT_VALUES = (
     "GROUP BY school_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM students_raw)"
 )
 
+BRONZE_INGEST = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({len(rules.TABLE_COLUMNS[t])} AS INTEGER) AS column_count FROM {t}"
+    for t in ("students_raw", "schools_raw", "regions_raw"))
+GOLD_BUILD = with_master("SELECT * FROM scored")
+BI_EXPORT = with_master("SELECT * EXCLUDE (src_file, src_line, landed_at) FROM scored")
+_WAREHOUSE_COUNTS = [
+    ("STUDENTS_SILVER", "SELECT count(*) FROM recompute_average"),
+    ("SCHOOLS_SILVER", "SELECT count(*) FROM silver_schools"),
+    ("REGIONAL_STATS_SILVER", "SELECT count(*) FROM silver_regions"),
+    ("GOLD_MASTER", "SELECT count(*) FROM master"),
+    ("KPI_GLOBAL", "SELECT count(DISTINCT coalesce(status, chr(0))) FROM master"),
+    ("KPI_REGION", "SELECT count(DISTINCT coalesce(region, chr(0))) FROM master"),
+    ("KPI_TYPE", "SELECT count(DISTINCT coalesce(school_type, chr(0))) FROM master"),
+    ("KPI_MILIEU", "SELECT count(DISTINCT coalesce(milieu, chr(0))) FROM master"),
+    ("KPI_LEVEL", "SELECT count(DISTINCT coalesce(grade_level, chr(0))) FROM master"),
+    ("KPI_ENGAGEMENT", "SELECT count(DISTINCT coalesce(status, chr(0))) FROM master"),
+]
+WAREHOUSE_PUBLISH = with_master(" UNION ALL ".join(f"SELECT '{t}' AS table_name, ({q}) AS row_count" for t, q in _WAREHOUSE_COUNTS))
+
 # Query name -> reference SQL, for every job that has an exact reference.
 REFERENCE_SQL: dict[str, str] = {
     **{step: students_upto(step) for step in _CTE_NAMES if not step.startswith("__")},
@@ -507,4 +526,10 @@ REFERENCE_SQL: dict[str, str] = {
     "date_format_census": DATE_FORMAT_CENSUS,
     "landing_daily_counts": LANDING_DAILY_COUNTS,
     "approx_frequent_values": APPROX_FREQUENT_VALUES,
+    "bronze_ingest": BRONZE_INGEST,
+    "gold_build": GOLD_BUILD,
+    "bi_export": BI_EXPORT,
+    "warehouse_publish": WAREHOUSE_PUBLISH,
+    "full_refresh": KPI_REGION,
+    "incremental_students_merge": students_upto("keep_first_by_key"),
 }
