@@ -530,3 +530,69 @@ def incremental_students_merge(spark: SparkSession, source_dir: str) -> DataFram
     from carnet.streaming.incremental import incremental_merge
 
     return incremental_merge(spark, students_raw(spark, source_dir), scratch_dir(spark, "merge"))
+
+
+# ---------------------------------------------------------------- reports on the cleaning chain
+
+def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values changed or removed by each cleaning step, per column (only non-zero counts).
+
+    The cleaning steps after deduplication work row by row, so every step's
+    before and after values sit side by side in one row and all counts come from
+    a single aggregate, with no join back by lineage. For the two conversions a
+    change is a value turned null; a successful conversion is not counted.
+    """
+    raw = students_raw(spark, source_dir)
+    df = students.keep_first_by_key(raw.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS))
+    nulling_steps = {"coerce_numeric", "standardize_dates"}
+    steps = students.CLEANING_STEPS[1:]
+    for i, name in enumerate(steps):
+        # snapshot of every column as it is before step i
+        df = df.withColumns({f"__b{i}_{c}": F.col(c) for c in rules.STUDENT_COLUMNS})
+        df = dict(students.STEPS)[name](df)
+    counters = []
+    for i, name in enumerate(steps):
+        for c in rules.STUDENT_COLUMNS:
+            b = F.col(f"__b{i}_{c}")
+            a = F.col(f"__b{i + 1}_{c}") if i + 1 < len(steps) else F.col(c)
+            changed = (b.isNotNull() & a.isNull()) if name in nulling_steps else ~b.eqNullSafe(a)
+            counters.append((name, c, F.count_if(changed)))
+    agg = df.agg(*[n.alias(f"__n{k}") for k, (_, _, n) in enumerate(counters)])
+    per_column = agg.select(F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.lit(c).alias("column_name"), F.col(f"__n{k}").alias("n"))
+        for k, (step, c, _) in enumerate(counters)
+    ]))).where(F.col("n") > 0)
+    n_raw = raw.agg(F.count(F.lit(1))).scalar()
+    n_dedup = raw.select(*rules.STUDENT_COLUMNS).distinct().agg(F.count(F.lit(1))).scalar()
+    n_first = raw.select("student_id").distinct().agg(F.count(F.lit(1))).scalar()
+    removed = spark.range(1).select(F.inline(F.array(
+        F.struct(F.lit("drop_duplicate_rows").alias("step"), F.lit("*").alias("column_name"), (n_raw - n_dedup).alias("n")),
+        F.struct(F.lit("keep_first_by_key").alias("step"), F.lit("*").alias("column_name"), (n_dedup - n_first).alias("n")),
+    )))
+    return removed.unionByName(per_column)
+
+
+IMPUTED_COLUMNS = ("gender", "parent_education", "enrollment_date", "age", "math_score", "french_score",
+                   "study_hours_per_day", "attendance_pct", "scholarship", "average_score")
+
+
+def imputation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per imputed column: nulls before imputation, nulls filled, nulls left.
+
+    Null flags are taken on the cleaned rows and carried through imputation as
+    extra columns, so one aggregate over the silver rows gives all counts.
+    """
+    cleaned = _through(spark, source_dir, "gender_from_first_name")
+    flagged = cleaned.withColumns({f"__was_null_{c}": F.col(c).isNull() for c in IMPUTED_COLUMNS})
+    silver = students.impute_students(_checkpointed(spark)(flagged))
+    aggs = []
+    for i, c in enumerate(IMPUTED_COLUMNS):
+        was = F.col(f"__was_null_{c}")
+        aggs += [F.count_if(was).alias(f"b{i}"), F.count_if(was & F.col(c).isNotNull()).alias(f"f{i}"),
+                 F.count_if(F.col(c).isNull()).alias(f"s{i}")]
+    agg = silver.agg(*aggs)
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"b{i}").alias("nulls_before"),
+                 F.col(f"f{i}").alias("filled"), F.col(f"s{i}").alias("still_null"))
+        for i, c in enumerate(IMPUTED_COLUMNS)
+    ])))

@@ -473,6 +473,41 @@ _WAREHOUSE_COUNTS = [
 ]
 WAREHOUSE_PUBLISH = with_master(" UNION ALL ".join(f"SELECT '{t}' AS table_name, ({q}) AS row_count" for t, q in _WAREHOUSE_COUNTS))
 
+_CLEANING_PAIRS = [("strip_strings", "keep_first_by_key"), ("map_values", "strip_strings"),
+                   ("null_sentinels", "map_values"), ("coerce_numeric", "null_sentinels"),
+                   ("null_out_of_range", "coerce_numeric"), ("standardize_dates", "null_out_of_range"),
+                   ("gender_from_first_name", "standardize_dates")]
+
+
+def _changed(step: str, c: str) -> str:
+    if step in ("coerce_numeric", "standardize_dates"):
+        return f"b.{c} IS NOT NULL AND a.{c} IS NULL"
+    return f"b.{c} IS DISTINCT FROM a.{c}"
+
+
+CLEANING_REPORT = students_upto(
+    "gender_from_first_name",
+    "SELECT * FROM (SELECT 'drop_duplicate_rows' AS step, '*' AS column_name, "
+    "(SELECT count(*) FROM students_raw) - (SELECT count(*) FROM drop_duplicate_rows) AS n "
+    "UNION ALL SELECT 'keep_first_by_key', '*', (SELECT count(*) FROM drop_duplicate_rows) - (SELECT count(*) FROM keep_first_by_key) "
+    + " ".join(
+        f"UNION ALL SELECT '{step}', '{c}', count_if({_changed(step, c)}) FROM {prev} b JOIN {step} a "
+        f"ON a.src_file = b.src_file AND a.src_line = b.src_line"
+        for step, prev in _CLEANING_PAIRS for c in rules.STUDENT_COLUMNS
+    ) + ") WHERE n > 0 OR step IN ('drop_duplicate_rows', 'keep_first_by_key')",
+)
+_IMPUTED = ("gender", "parent_education", "enrollment_date", "age", "math_score", "french_score",
+            "study_hours_per_day", "attendance_pct", "scholarship", "average_score")
+IMPUTATION_REPORT = students_upto(
+    "recompute_average",
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count_if(b.{c} IS NULL) AS nulls_before, "
+        f"count_if(b.{c} IS NULL AND a.{c} IS NOT NULL) AS filled, count_if(a.{c} IS NULL) AS still_null "
+        "FROM gender_from_first_name b JOIN recompute_average a ON a.src_file = b.src_file AND a.src_line = b.src_line"
+        for c in _IMPUTED
+    ),
+)
+
 # Query name -> reference SQL, for every job that has an exact reference.
 REFERENCE_SQL: dict[str, str] = {
     **{step: students_upto(step) for step in _CTE_NAMES if not step.startswith("__")},
@@ -532,4 +567,6 @@ REFERENCE_SQL: dict[str, str] = {
     "warehouse_publish": WAREHOUSE_PUBLISH,
     "full_refresh": KPI_REGION,
     "incremental_students_merge": students_upto("keep_first_by_key"),
+    "cleaning_report": CLEANING_REPORT,
+    "imputation_report": IMPUTATION_REPORT,
 }

@@ -111,6 +111,31 @@ STEPS: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = (
 STEP_NAMES = tuple(name for name, _ in STEPS)
 
 
+CLEANING_STEPS = STEP_NAMES[: STEP_NAMES.index("gender_from_first_name") + 1]
+IMPUTATION_STEPS = STEP_NAMES[len(CLEANING_STEPS):]
+
+
+def impute_students(cleaned: DataFrame, last_step: str = "recompute_average") -> DataFrame:
+    """Apply the imputation steps to cleaned rows, up to ``last_step`` included.
+
+    Scholarship modes are taken from the rows after mode filling: the median
+    fill in between changes neither parent education nor scholarship. Extra
+    columns of ``cleaned`` are carried through unchanged.
+    """
+    df = cleaned
+    after_modes = None
+    for name in IMPUTATION_STEPS:
+        if name == "impute_scholarship_mode":
+            df = imputation.impute_group_mode(df, "scholarship", "parent_education", stats_from=after_modes)
+        else:
+            df = dict(STEPS)[name](df)
+        if name == "impute_mode":
+            after_modes = df
+        if name == last_step:
+            return df
+    raise ValueError(f"unknown imputation step {last_step!r}")
+
+
 def students_through(raw: DataFrame, last_step: str,
                      materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The raw student rows after every step of the chain up to ``last_step`` included.
@@ -119,27 +144,19 @@ def students_through(raw: DataFrame, last_step: str,
     grade, medians by school, scholarship modes). ``materialize``, when given, is
     applied once to the cleaned rows before imputation, typically a checkpoint to
     shared storage, so that those reads do not each re-run deduplication.
-    Scholarship modes are taken from the rows after mode filling: the median fill
-    in between changes neither parent education nor scholarship.
     """
     if last_step == "drop_duplicate_rows":
         return drop_duplicate_rows(raw)
     if last_step not in STEP_NAMES:
         raise ValueError(f"unknown step {last_step!r}")
     df = raw.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS)
-    after_modes = None
-    for name, step in STEPS:
-        if name == "impute_scholarship_mode":
-            df = imputation.impute_group_mode(df, "scholarship", "parent_education", stats_from=after_modes)
-        else:
-            df = step(df)
+    for name in CLEANING_STEPS:
+        df = dict(STEPS)[name](df)
         if name == last_step:
             return df
-        if name == "gender_from_first_name" and materialize is not None:
-            df = materialize(df)
-        if name == "impute_mode":
-            after_modes = df
-    raise AssertionError("unreachable")
+    if materialize is not None:
+        df = materialize(df)
+    return impute_students(df, last_step)
 
 
 def silver_students(raw: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
