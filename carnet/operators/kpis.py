@@ -144,3 +144,13 @@ def top_k_per_group(df: DataFrame, group: str, order_by: Sequence[Column], k: in
 def sort_by_metric(df: DataFrame, metric: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """Sort by a measure descending, nulls last, then the tie-break columns."""
     return df.orderBy(F.desc_nulls_last(metric), *tie_break)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of a column, null included."""
+    return df.select(col).distinct()
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-n: Spark keeps n rows per task, then merges)."""
+    return df.orderBy(*order_by).limit(n)

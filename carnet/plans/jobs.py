@@ -25,9 +25,19 @@ RAW_TABLES = ("students_raw", "schools_raw", "regions_raw")
 # ---------------------------------------------------------------- the cleaning chain
 
 def _checkpointed(spark: SparkSession):
-    """Materialise a frame once in the session's shared checkpoint folder."""
-    checkpoint_root(spark)
-    return lambda df: df.checkpoint(eager=True)
+    """Materialise a frame once as a Parquet table in the session's shared checkpoint folder.
+
+    Later passes read it back column-pruned: each statistic of the imputation
+    reads only its key and measure columns instead of whole rows.
+    """
+    from carnet.session import scratch_dir
+
+    def materialize(df: DataFrame) -> DataFrame:
+        path = scratch_dir(spark, "cleaned-students")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return materialize
 
 
 def _through(spark: SparkSession, source_dir: str, step: str) -> DataFrame:
