@@ -25,8 +25,10 @@ def parse_decimal(c: str | Column) -> Column:
     for a double also gives null, so no value is ever NaN or infinite.
     """
     col = _col(c)
-    value = col.try_cast("double")
-    return F.when(col.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    # the pattern admits only plain decimals, so the cast runs once and only on them;
+    # an exponent beyond the double range is the one case left to null
+    value = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def strict_number(c: str | Column, type_name: str, column_name: str) -> Column:

@@ -44,12 +44,20 @@ def strip_ws(c: str | Column) -> Column:
     ``trim`` only removes spaces; this removes the whole Unicode white-space set
     above. Null stays null and a blank value becomes the empty string.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+    col = _col(c)
+    ws = list(WHITESPACE_CHARS)
+    # most values carry no surrounding white space: a set lookup on the first and
+    # last character is far cheaper than trimming against a character list
+    padded = F.substring(col, 1, 1).isin(ws) | F.substring(col, -1, 1).isin(ws)
+    return F.when(padded, F.btrim(col, F.lit(WHITESPACE_CHARS))).otherwise(col)
 
 
 def first_word(c: str | Column) -> Column:
     """Text before the first white-space character (the whole text when there is none)."""
-    return F.regexp_extract(_col(c), "^((?:(?!" + WHITESPACE_CLASS + ").)*)", 1)
+    # every white-space character becomes a space (a per-character map, no regex),
+    # then the text before the first space is taken
+    spaced = F.translate(_col(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.substring_index(spaced, " ", 1)
 
 
 def map_whole_values(c: str | Column, mapping: Mapping[str, Iterable[str]]) -> Column:
