@@ -28,7 +28,8 @@ def parse_decimal(c: str | Column) -> Column:
     # the pattern admits only plain decimals, so the cast runs once and only on them;
     # an exponent beyond the double range is the one case left to null
     value = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    # nullif evaluates its argument once, so the parse is not repeated
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def strict_number(c: str | Column, type_name: str, column_name: str) -> Column:
