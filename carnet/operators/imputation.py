@@ -40,11 +40,12 @@ def global_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls with the column's most frequent value over all rows.
 
-    The modes are one aggregate row used as a scalar subquery, which Spark runs
-    once and inlines; a column without values stays null.
+    The modes are one aggregate pass giving a single row, used as literals; a
+    column without values stays null.
     """
-    modes = global_modes(df, cols).select(F.struct(*cols)).scalar()
-    return df.withColumns({c: F.coalesce(F.col(c), modes.getField(c)) for c in cols})
+    modes = global_modes(df, cols).first()
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes[c]).cast(types[c])) for c in cols})
 
 
 def group_medians(df: DataFrame, by: str, cols: Sequence[str], prefix: str = "") -> DataFrame:

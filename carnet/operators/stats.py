@@ -1,8 +1,8 @@
 """Statistical aggregations: correlations, histograms, densities, quantiles, ranking quality.
 
-Global bounds (minimum, maximum, counts) are one-row aggregates used as scalar
-subqueries; Spark runs each once and inlines the value, so no row-level data
-reaches the driver and no join is needed to attach them.
+Global bounds (minimum, maximum, counts) are one-row aggregates: that single row
+is brought to the driver and used as literals, so no row-level data reaches the
+driver and no join is needed to attach them.
 """
 
 from __future__ import annotations
@@ -57,33 +57,40 @@ def _bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.least(F.lit(bins), (F.lit(1) + F.floor(F.lit(bins) * (v - lo) / (hi - lo))).cast("int"))
 
 
-def _widen(lo: Column, hi: Column) -> tuple[Column, Column]:
+def _widen(lo, hi):
     """Bounds widened by 0.5 each way when they are equal."""
-    return (F.when(lo == hi, lo - 0.5).otherwise(lo), F.when(lo == hi, hi + 0.5).otherwise(hi))
+    return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+
+
+def _bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float] | None]:
+    """Minimum and maximum of each column from one aggregate pass (one row reaches the
+    driver); None for a column without values."""
+    row = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    return {c: (None if row[f"lo{i}"] is None else _widen(float(row[f"lo{i}"]), float(row[f"hi{i}"])))
+            for i, c in enumerate(cols)}
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     """Counts of each column's non-null values in ``bins`` equal-width bins, empty bins included.
 
     Two passes whatever the number of columns: one aggregate gives every
-    column's bounds (used as a scalar subquery), and one grouped count over the
-    columns unpivoted gives the non-empty bins, combined map-side. Empty bins
+    column's bounds (a single row, used as literals), and one grouped count over
+    the columns unpivoted gives the non-empty bins, combined map-side. Empty bins
     come from a generated grid per column, so a column with values has exactly
     ``bins`` rows and a column without values has none.
     """
-    bounds = df.agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(f"b{i}") for i, c in enumerate(cols)])
-    b = bounds.select(F.struct(*[f"b{i}" for i in range(len(cols))])).scalar()
-    lo_hi = {c: _widen(b.getField(f"b{i}").getField("lo"), b.getField(f"b{i}").getField("hi")) for i, c in enumerate(cols)}
-
+    bounds = {c: b for c, b in _bounds(df, cols).items() if b is not None}
+    spark = df.sparkSession
+    if not bounds:
+        return spark.createDataFrame([], "column_name string, bin int, bin_lo double, bin_hi double, n bigint")
+    present = list(bounds)
     long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
-                                         for c in cols]))).where(F.col("v").isNotNull())
-    lo = _pick(F.col("column_name"), {c: lo_hi[c][0] for c in cols})
-    hi = _pick(F.col("column_name"), {c: lo_hi[c][1] for c in cols})
+                                         for c in present]))).where(F.col("v").isNotNull())
+    lo = _pick(F.col("column_name"), {c: F.lit(bounds[c][0]) for c in present})
+    hi = _pick(F.col("column_name"), {c: F.lit(bounds[c][1]) for c in present})
     counts = long.groupBy("column_name", _bin(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-
-    grid = bounds.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"b{i}.lo").alias("__lo")) for i, c in enumerate(cols)
-    ]))).where(F.col("__lo").isNotNull()).select("column_name", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = spark.createDataFrame([(c, k) for c in present for k in range(1, bins + 1)], "column_name string, bin int")
     width = (hi - lo) / bins
     return grid.join(counts, ["column_name", "bin"], "left").select(
         "column_name", F.col("bin").cast("int").alias("bin"),
@@ -93,7 +100,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     )
 
 
-def _pick(key: Column, values: dict[str, Column]) -> Column:
+def _pick(key: Column, values: dict) -> Column:
     """The value for ``key`` from a small literal table of columns."""
     expr = None
     for k, v in values.items():
@@ -107,35 +114,31 @@ def scatter_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int =
     Each pair is binned over its own complete rows. As for ``histogram``, one
     aggregate gives all bounds and one grouped count gives all cells.
     """
-    def complete(x: str, y: str) -> Column:
-        return F.col(x).isNotNull() & F.col(y).isNotNull()
-
     aggs = []
     for i, (x, y) in enumerate(pairs):
-        ok = complete(x, y)
-        aggs += [F.struct(F.min(F.when(ok, F.col(x))).alias("lo"), F.max(F.when(ok, F.col(x))).alias("hi")).alias(f"x{i}"),
-                 F.struct(F.min(F.when(ok, F.col(y))).alias("lo"), F.max(F.when(ok, F.col(y))).alias("hi")).alias(f"y{i}")]
-    b = df.agg(*aggs).select(F.struct(*[f"{a}{i}" for i in range(len(pairs)) for a in "xy"])).scalar()
-
-    def bound(axis: str, i: int) -> tuple[Column, Column]:
-        f = b.getField(f"{axis}{i}")
-        return _widen(f.getField("lo"), f.getField("hi"))
-
+        ok = F.col(x).isNotNull() & F.col(y).isNotNull()
+        aggs += [F.min(F.when(ok, F.col(x))).alias(f"xlo{i}"), F.max(F.when(ok, F.col(x))).alias(f"xhi{i}"),
+                 F.min(F.when(ok, F.col(y))).alias(f"ylo{i}"), F.max(F.when(ok, F.col(y))).alias(f"yhi{i}")]
+    row = df.agg(*aggs).first()
+    present = [i for i in range(len(pairs)) if row[f"xlo{i}"] is not None]
+    if not present:
+        return df.sparkSession.createDataFrame([], "x_col string, y_col string, x_bin int, y_bin int, n bigint")
+    xb = {i: _widen(float(row[f"xlo{i}"]), float(row[f"xhi{i}"])) for i in present}
+    yb = {i: _widen(float(row[f"ylo{i}"]), float(row[f"yhi{i}"])) for i in present}
     long = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("pair"), F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
-        for i, (x, y) in enumerate(pairs)
+        F.struct(F.lit(i).alias("pair"), F.col(pairs[i][0]).cast("double").alias("xv"), F.col(pairs[i][1]).cast("double").alias("yv"))
+        for i in present
     ]))).where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
-    key = F.col("pair").cast("string")
-    xlo = _pick(key, {str(i): bound("x", i)[0] for i in range(len(pairs))})
-    xhi = _pick(key, {str(i): bound("x", i)[1] for i in range(len(pairs))})
-    ylo = _pick(key, {str(i): bound("y", i)[0] for i in range(len(pairs))})
-    yhi = _pick(key, {str(i): bound("y", i)[1] for i in range(len(pairs))})
-    counts = long.groupBy("pair", _bin(F.col("xv"), xlo, xhi, bins).alias("x_bin"), _bin(F.col("yv"), ylo, yhi, bins).alias("y_bin")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    names = {str(i): (F.lit(x), F.lit(y)) for i, (x, y) in enumerate(pairs)}
+    key = F.col("pair")
+    xlo = _pick(key, {i: F.lit(xb[i][0]) for i in present})
+    xhi = _pick(key, {i: F.lit(xb[i][1]) for i in present})
+    ylo = _pick(key, {i: F.lit(yb[i][0]) for i in present})
+    yhi = _pick(key, {i: F.lit(yb[i][1]) for i in present})
+    counts = long.groupBy("pair", _bin(F.col("xv"), xlo, xhi, bins).alias("x_bin"),
+                          _bin(F.col("yv"), ylo, yhi, bins).alias("y_bin")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
-        _pick(key, {k: v[0] for k, v in names.items()}).alias("x_col"),
-        _pick(key, {k: v[1] for k, v in names.items()}).alias("y_col"),
+        _pick(key, {i: F.lit(pairs[i][0]) for i in present}).alias("x_col"),
+        _pick(key, {i: F.lit(pairs[i][1]) for i in present}).alias("y_col"),
         "x_bin", "y_bin", "n",
     )
 
@@ -147,30 +150,30 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) ->
     first counted per distinct value, so the kernel sum runs over distinct values
     (weighted by their counts) times grid points, not rows. ``scaled`` matches the
     density to a ``bins``-bin histogram of counts. No rows below 2 values or when
-    all values are equal.
+    all values are equal. The four statistics come from one aggregate row.
     """
-    stats = df.agg(
-        F.count(col).alias("n"), F.stddev_samp(col).alias("s"), F.min(col).alias("lo"), F.max(col).alias("hi")
-    ).select(F.struct("n", "s", "lo", "hi")).scalar()
-    n, s, lo, hi = (stats.getField(f) for f in ("n", "s", "lo", "hi"))
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
+    st = df.agg(F.count(col).alias("n"), F.stddev_samp(col).alias("s"), F.min(col).alias("lo"),
+                F.max(col).alias("hi")).first()
+    schema = "k int, x double, density double, scaled double"
+    if st["n"] < 2 or not st["s"]:
+        return df.sparkSession.createDataFrame([], schema)
+    n, s, lo, hi = st["n"], float(st["s"]), float(st["lo"]), float(st["hi"])
+    h = s * n ** -0.2
     weights = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("w"))
-    k = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k")
-    grid_x = lo + (F.col("k") - 1) * (hi - lo) / (points - 1)
+    grid_x = F.lit(lo) + (F.col("k") - 1) * F.lit((hi - lo) / (points - 1))
     contributions = (
-        weights.where((n >= 2) & (s > 0))
-        .select("v", "w", k)
+        weights.select("v", "w", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k"))
         .withColumn("x", grid_x)
-        .withColumn("z", (F.col("x") - F.col("v")) / h)
+        .withColumn("z", (F.col("x") - F.col("v")) / F.lit(h))
     )
     density = (
         contributions.groupBy("k", "x")
         .agg(F.sum(F.col("w") * F.exp(-F.col("z") * F.col("z") / 2)).alias("__kernel"))
-        .withColumn("density", F.col("__kernel") / (n * h * F.lit(math.sqrt(2 * math.pi))))
+        .withColumn("density", F.col("__kernel") / F.lit(n * h * math.sqrt(2 * math.pi)))
     )
     return density.select(
         F.col("k").cast("int").alias("k"), "x", "density",
-        (F.col("density") * n * (hi - lo) / bins).alias("scaled"),
+        (F.col("density") * F.lit(n * (hi - lo) / bins)).alias("scaled"),
     )
 
 
