@@ -572,13 +572,13 @@ def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(F.lit(step).alias("step"), F.lit(c).alias("column_name"), F.col(f"__n{k}").alias("n"))
         for k, (step, c, _) in enumerate(counters)
     ]))).where(F.col("n") > 0)
-    n_raw = raw.agg(F.count(F.lit(1))).scalar()
-    n_dedup = raw.select(*rules.STUDENT_COLUMNS).distinct().agg(F.count(F.lit(1))).scalar()
-    n_first = raw.select("student_id").distinct().agg(F.count(F.lit(1))).scalar()
-    removed = spark.range(1).select(F.inline(F.array(
-        F.struct(F.lit("drop_duplicate_rows").alias("step"), F.lit("*").alias("column_name"), (n_raw - n_dedup).alias("n")),
-        F.struct(F.lit("keep_first_by_key").alias("step"), F.lit("*").alias("column_name"), (n_dedup - n_first).alias("n")),
-    )))
+    # three row counts, each a one-row aggregate used as a literal
+    n_raw = raw.count()
+    n_dedup = raw.select(*rules.STUDENT_COLUMNS).distinct().count()
+    n_first = raw.select("student_id").distinct().count()
+    removed = spark.createDataFrame(
+        [("drop_duplicate_rows", "*", n_raw - n_dedup), ("keep_first_by_key", "*", n_dedup - n_first)],
+        "step string, column_name string, n bigint")
     return removed.unionByName(per_column)
 
 
