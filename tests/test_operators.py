@@ -182,3 +182,9 @@ def test_schools_promotion_fails_on_bad_number(spark):
     bad = spark.createDataFrame([tuple({**good, "capacity": "3OO"}[c] for c in cols)], ", ".join(f"{c} string" for c in cols))
     with pytest.raises(Exception, match="capacity"):
         students.silver_schools(bad).collect()
+
+
+def test_distinct_values_keep_null_and_preview_follows_order(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 1), (None, 3), ("a", 4)], "k string, pos int")
+    assert sorted(col_values(kpis.distinct_values(df, "k"), "k"), key=str) == sorted(["a", "b", None], key=str)
+    assert col_values(kpis.preview(df, 2, ["pos"]), "k") == ["a", "b"]
