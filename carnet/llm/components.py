@@ -1,7 +1,8 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components: of a table of links, and of the rows that one task holds."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
         edges.join(least, F.col("u") == F.col("node")).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
     return moved.unionByName(least.select(F.col("node").alias("u"), F.col("m").alias("v"))).distinct()
+
+
+def find(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The first row of each row's component, where ``parent`` holds an earlier row or the row itself."""
+    root = parent[rows]
+    while not np.array_equal(above := parent[root], root):
+        root = above
+    return root
+
+
+def unite(parent: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Links rows i with rows j."""
+    while len(i):
+        i, j = find(parent, i), find(parent, j)
+        i, j = np.maximum(i, j)[i != j], np.minimum(i, j)[i != j]
+        np.minimum.at(parent, i, j)

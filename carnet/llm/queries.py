@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carnet.llm import bpe, shards, simhash, token_counts
+from carnet.llm import (
+    bpe, chat, decontamination, html_text, language, personal_data, shards, simhash, spherical_caps, token_counts,
+)
 from carnet.llm.vocabulary import tokenizer_path
 from carnet.sources.tables import read_table
 
@@ -38,3 +40,38 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in three bits at most."""
     groups = simhash.near_duplicates(read_table(spark, tables, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors of the same label whose cosine is at least 0.93, with each vector's number of links."""
+    return spherical_caps.embedding_duplicates(read_table(spark, tables, "embeddings"))
+
+
+def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of each document, learnt from the labels of three quarters of them; held_out marks the others."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def format_chats(conversations: DataFrame) -> DataFrame:
+    """Digests, read back from the formatted conversations, that prove nothing was lost or trained on twice."""
+    return chat.read_back(chat.format_conversations(chat.threads(conversations))).withColumnRenamed("tree", "conv_id")
+
+
+def extract_page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of each page, without menus, adverts, comments and markup."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and the words they share."""
+    return decontamination.contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data and secrets in each document: counts by kind and all spans."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return personal_data.find_personal_data(docs, personal_data.fit(docs)).drop("text")

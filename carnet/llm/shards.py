@@ -52,6 +52,11 @@ def _ordered_number(df: DataFrame, name: str) -> Column:
     return F.coalesce(F.nanvl(df[name].cast("double"), F.lit(float("inf"))), F.lit(float("-inf")))
 
 
+def _cell(number: Column, bounds: list[float]) -> Column:
+    """How many of the bounds lie below the number."""
+    return F.size(F.filter(F.array(*[F.lit(v).cast("double") for v in bounds]), lambda bound: bound < number))
+
+
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, bits: int = 5, tie: str | None = None) -> DataFrame:
     """``df`` with shard (0 to ``shards`` - 1) and slot (gapless from 0 in each shard).
 
@@ -62,10 +67,7 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, bits: int
     numbers = [_ordered_number(df, d) for d in dimensions]
     inner = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = df.agg(*[F.percentile_approx(x, inner, 10_000).alias(f"b{i}") for i, x in enumerate(numbers)]).first()
-    cells = [
-        F.size(F.filter(F.array(*[F.lit(v).cast("double") for v in b or []]), lambda v, x=x: v < x))
-        for x, b in zip(numbers, bounds)
-    ]
+    cells = [_cell(x, b or []) for x, b in zip(numbers, bounds)]
     everything = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), hilbert_index(cells, bits).alias("curve"))
     order = ["curve", *([F.col("row")[tie]] if tie else [])]
     placed = (

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carnet.llm.batches import whole_keys, with_text_columns
-from carnet.llm.components import connected_components
+from carnet.llm.components import connected_components, find, unite
 
 BITS, BLOCK, SEED = 64, 16, 42
 MOST_BITS = BITS // BLOCK - 1
@@ -140,8 +140,8 @@ def _traverse(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.R
             depth = int(tries[start] & 3) * BLOCK
             first = _first_pairs(keys, visiting, bits, start, end, depth)
             for i, j in _close_pairs(bits, first, depth, max_bits):
-                _unite(parent, i, j)
-        root = _find(parent, np.arange(len(keys)))
+                unite(parent, i, j)
+        root = find(parent, np.arange(len(keys)))
         linked = np.flatnonzero(root != np.arange(len(keys)))
         yield pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(names[root[linked]])], names=["a", "b"])
 
@@ -202,17 +202,3 @@ def _first_one(bits: np.ndarray, low: np.ndarray, high: np.ndarray, bit: int) ->
         high = np.where(searched & one, middle, high)
         low = np.where(searched & ~one, middle + 1, low)
     return low
-
-
-def _find(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    root = parent[rows]
-    while not np.array_equal(above := parent[root], root):
-        root = above
-    return root
-
-
-def _unite(parent: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    while len(i):
-        i, j = _find(parent, i), _find(parent, j)
-        i, j = np.maximum(i, j)[i != j], np.minimum(i, j)[i != j]
-        np.minimum.at(parent, i, j)
