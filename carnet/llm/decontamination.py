@@ -24,8 +24,9 @@ SPAN, CLASSES, SUBSTITUTED = 12, 4, 2
 #: Positions that each seed looks at.
 SEEDS = [[p for p in range(SPAN) if p % CLASSES in kept] for kept in combinations(range(CLASSES), CLASSES - SUBSTITUTED)]
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, p + 1, 1 << 64) | 1 for p in range(SPAN)], dtype=np.uint64)
-#: Seed hashes of the test items are noted in so many bits; documents only send hashes that are noted there.
-FILTER_BITS = 22
+#: Documents only send seed hashes that a Bloom filter of the test items' hashes lets through: each
+#: hash is noted by three stretches of so many of its bits.
+FILTER_BITS, PROBES = 24, (0, 20, 40)
 
 
 def _word_hash(string: str) -> int:
@@ -68,7 +69,7 @@ def _hashed(df: DataFrame, noted: np.ndarray | None) -> DataFrame:
             for row, value in enumerate(batch.column("text").to_pylist()):
                 own = _words(value, cache)
                 hashes = _seed_hashes(own)
-                at = np.nonzero(np.ones_like(hashes, dtype=bool) if marks is None else marks[hashes >> np.uint64(64 - FILTER_BITS)])
+                at = np.nonzero(np.ones_like(hashes, dtype=bool) if marks is None else _noted(hashes, marks))
                 if len(at[1]):
                     rows.append(row)
                     words.append(own.view(np.int64))
@@ -90,9 +91,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """
     items = _hashed(_numbered(benchmark, item_id, text), None).checkpoint()
     tests = items.select(F.col("row").alias("item_row"), F.explode("hits").alias("t"))
-    slots = tests.select(F.shiftrightunsigned("t.hash", 64 - FILTER_BITS)).distinct()
+    slots = F.explode(F.array(*[F.shiftrightunsigned("t.hash", p).bitwiseAND((1 << FILTER_BITS) - 1) for p in PROBES]))
     noted = np.zeros(1 << FILTER_BITS, dtype=bool)
-    noted[[slot for slot, in slots.toLocalIterator()]] = True  # no more slots than the filter has bits
+    noted[tests.select(slots.alias("slot")).distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = True  # at most one row a slot
     found = _hashed(_numbered(docs, doc_id, text), noted).checkpoint()
     hits = found.select(F.col("row").alias("doc_row"), F.explode("hits").alias("d"))
     places = (
@@ -115,6 +116,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
         "best.doc_id", "best.item_id", (-F.col("best.back")).alias("doc_word"), "best.item_words", "best.overlap_words")
 
 
+def _noted(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    found = np.ones_like(hashes, dtype=bool)
+    for probe in PROBES:
+        found[found] = marks[(hashes[found] >> np.uint64(probe)) & np.uint64(len(marks) - 1)]
+    return found
+
+
 def _numbered(df: DataFrame, name: str, text: str) -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias("row"), F.col(name).alias("id"), F.col(text).alias("text"))
 
