@@ -83,7 +83,7 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
     path = ends.where(F.col("rank") <= paths).select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("from_leaf"))
     for jump in reversed(rounds):  # each node so far leads to the one half as far above as in the round before
         further = path.join(jump, ["tree", "node"]).select("tree", "leaf", F.col("above").alias("node"), (F.col("from_leaf") + F.col("length")).alias("from_leaf"))
-        path = path.unionByName(further)
+        path = path.unionByName(further).checkpoint()  # else each round would double the plan
     return path
 
 
