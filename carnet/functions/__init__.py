@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark functions."""
 
 from carnet.functions.dates import DAY_FIRST_FORMATS, ENGLISH_MONTHS, parse_mixed_date, utc_day, week_monday
-from carnet.functions.numeric import exact_mean_round2, half_even_ratio, parse_decimal, round2, strict_number
+from carnet.functions.numeric import half_even_ratio, mean_round2, parse_decimal, round2, strict_number
 from carnet.functions.text import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
@@ -20,7 +20,7 @@ __all__ = [
     "ENGLISH_MONTHS",
     "INTEGER_PATTERN",
     "WHITESPACE_CHARS",
-    "exact_mean_round2",
+    "mean_round2",
     "first_word",
     "half_even_ratio",
     "is_decimal_text",

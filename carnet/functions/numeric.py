@@ -64,11 +64,13 @@ def half_even_ratio(numerator: Column, denominator: Column, scale: int = 2) -> C
     return F.when(denominator.isNull() | (denominator == 0), F.lit(None).cast("double")).otherwise(signed)
 
 
-def exact_mean_round2(c: str | Column) -> tuple[Column, Column]:
-    """Aggregates for an exact decimal mean: (sum as decimal, count).
+def mean_round2(c: str | Column) -> Column:
+    """Mean of the non-null values, rounded half to even at 2 places, as an aggregate.
 
-    Finish with ``half_even_ratio(sum, count)``. Values are taken as decimals
-    with 6 places, which holds every value these tables carry exactly.
+    The mean is exact while every value is a decimal of at most 6 places below 1e12, as marks
+    are. A group that holds any other value gets the mean of its doubles.
     """
-    col = _col(c)
-    return F.sum(col.cast("decimal(18,6)")), F.count(col)
+    col = _col(c).cast("double")
+    exact = col.try_cast("decimal(18,6)")
+    odd = F.count_if(col.isNotNull() & ~F.coalesce(exact.cast("double") == col, F.lit(False)))
+    return F.when(odd == 0, half_even_ratio(F.sum(exact), F.count(col))).otherwise(round2(F.avg(col)))

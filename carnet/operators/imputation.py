@@ -10,7 +10,7 @@ allows and otherwise shuffles, splitting skewed keys with adaptive execution.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,11 +84,14 @@ def fill_from_groups(df: DataFrame, stats: DataFrame, by: str, cols: Sequence[st
     )
 
 
-def impute_group_median(df: DataFrame, cols_by: Mapping[str, str], approximate: bool = False) -> DataFrame:
+def impute_group_median(
+    df: DataFrame, cols_by: Mapping[str, str], approximate: bool = False, finish: Callable[[DataFrame], DataFrame] = lambda stats: stats
+) -> DataFrame:
     """Fill nulls with the median of the row's group: ``cols_by`` maps column -> group key.
 
     Columns sharing a key are aggregated together, so each key costs one pass.
-    All statistics come from the input rows, before any of them is filled.
+    All statistics come from the input rows, before any of them is filled. ``finish`` may write
+    them to a table and read it back: their true size is then known when the join is planned.
     """
     by_key: dict[str, list[str]] = {}
     for c, by in cols_by.items():
@@ -99,7 +102,7 @@ def impute_group_median(df: DataFrame, cols_by: Mapping[str, str], approximate:
     }
     out = df
     for by, cols in by_key.items():
-        out = fill_from_groups(out, stats[by], by, cols)
+        out = fill_from_groups(out, finish(stats[by]), by, cols)
     return out
 
 
@@ -108,13 +111,17 @@ def group_modes(df: DataFrame, by: str, col: str) -> DataFrame:
     return df.where(F.col(by).isNotNull()).groupBy(by).agg(F.mode(col, True).alias(col))
 
 
-def impute_group_mode(df: DataFrame, col: str, by: str, stats_from: DataFrame | None = None) -> DataFrame:
+def impute_group_mode(
+    df: DataFrame, col: str, by: str, stats_from: DataFrame | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda stats: stats,
+) -> DataFrame:
     """Fill nulls of ``col`` with its mode within the row's ``by`` group.
 
     ``stats_from`` takes the modes from another frame with the same ``by`` and
-    ``col`` values (an earlier, shorter plan of the same rows).
+    ``col`` values (an earlier, shorter plan of the same rows). ``finish`` is as in ``impute_group_median``.
     """
-    return fill_from_groups(df, group_modes(stats_from if stats_from is not None else df, by, col), by, [col])
+    modes = group_modes(stats_from if stats_from is not None else df, by, col)
+    return fill_from_groups(df, finish(modes), by, [col])
 
 
 def row_mean(cols: Sequence[str]) -> Column:

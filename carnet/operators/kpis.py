@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carnet.functions import exact_mean_round2, half_even_ratio, round2
+from carnet.functions import mean_round2, round2
 
 
 def _rate(admis: Column, total: Column) -> Column:
@@ -101,14 +101,7 @@ def group_means(df: DataFrame, by: str, cols_names: Sequence[tuple[str, str]], d
     """
     src = df.where(F.col(by).isNotNull()) if dropna else df
     aggs = [F.count(c).alias(name) for c, name in counts]
-    for c, _ in cols_names:
-        s, n = exact_mean_round2(c)
-        aggs += [s.alias(f"__s_{c}"), n.alias(f"__n_{c}")]
-    out = src.groupBy(by).agg(*aggs)
-    return out.select(
-        by, *[name for _, name in counts],
-        *[half_even_ratio(F.col(f"__s_{c}"), F.col(f"__n_{c}")).alias(name) for c, name in cols_names],
-    )
+    return src.groupBy(by).agg(*aggs, *[mean_round2(c).alias(name) for c, name in cols_names])
 
 
 def rollup_rates(df: DataFrame, levels: Sequence[str], success: Column, count_status: str) -> DataFrame:

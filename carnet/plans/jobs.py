@@ -1,8 +1,8 @@
 """Jobs over the landed tables: each takes a session and the folder holding
 ``students_raw``, ``schools_raw`` and ``regions_raw`` and returns a DataFrame.
 
-The jobs are lazy plans unless stated otherwise; the caller decides when to run
-or write them. Cleaning steps are exposed one by one so that each stage of the
+A job that needs imputed columns writes its cleaned rows to scratch when called; ``release_scratch`` in
+``carnet.session`` removes them. All else is a lazy plan. Cleaning steps are exposed one by one so that each stage of the
 chain can be inspected, profiled or reused.
 """
 
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carnet import rules
-from carnet.functions import round2, utc_day, week_monday
+from carnet.functions import mean_round2, round2, utc_day, week_monday
 from carnet.operators import joins, kpis, profiling, scoring, stats
 from carnet.operators.cleaning import first_token_label
 from carnet.plans import gold, students
-from carnet.session import checkpoint_root
+from carnet.session import checkpoint_root, output_dir, scratch_dir
 from carnet.sources.tables import read_table, regions_raw, schools_raw, students_raw
 
 RAW_TABLES = ("students_raw", "schools_raw", "regions_raw")
@@ -30,10 +30,9 @@ def _checkpointed(spark: SparkSession):
     Later passes read it back column-pruned: each statistic of the imputation
     reads only its key and measure columns instead of whole rows.
     """
-    from carnet.session import scratch_dir
 
     def materialize(df: DataFrame) -> DataFrame:
-        path = scratch_dir(spark, "cleaned-students")
+        path = scratch_dir(spark, "students")
         df.write.parquet(path)
         return spark.read.parquet(path)
 
@@ -108,24 +107,49 @@ def fill_missing_average(spark: SparkSession, source_dir: str) -> DataFrame:
     return students.fill_missing_average(_through(spark, source_dir, "impute_scholarship_mode"))
 
 
+def _silver(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Silver students as a plan, worked out only as far as ``columns`` need it (all, if none is named)."""
+    return students.silver_students(students_raw(spark, source_dir), _checkpointed(spark), columns or None)
+
+
+def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    path = f"{output_dir(spark, source_dir, 'silver')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def silver_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return students.silver_students(students_raw(spark, source_dir), _checkpointed(spark))
+    """The silver student table, written and read back."""
+    return _written(spark, source_dir, "students_silver", _silver(spark, source_dir))
 
 
 def silver_schools(spark: SparkSession, source_dir: str) -> DataFrame:
-    return students.silver_schools(schools_raw(spark, source_dir))
+    """The silver school table, written and read back."""
+    return _written(spark, source_dir, "schools_silver", students.silver_schools(schools_raw(spark, source_dir)))
 
 
 def silver_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver table of regional statistics, written and read back."""
+    return _written(spark, source_dir, "regions_silver", students.silver_regions(regions_raw(spark, source_dir)))
+
+
+def _schools(spark: SparkSession, source_dir: str) -> DataFrame:
+    return students.silver_schools(schools_raw(spark, source_dir))
+
+
+def _regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return students.silver_regions(regions_raw(spark, source_dir))
 
 
 # ---------------------------------------------------------------- gold
 
+def _master(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return gold.master_table(_silver(spark, source_dir, *columns), _schools(spark, source_dir), _regions(spark, source_dir))
+
+
 def master_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.master_table(
-        silver_students(spark, source_dir), silver_schools(spark, source_dir), silver_regions(spark, source_dir)
-    )
+    """Silver students with their school and its region."""
+    return _master(spark, source_dir)
 
 
 def scored_master(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,48 +158,48 @@ def scored_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = gold.scored(silver_students(spark, source_dir))
+    out = gold.scored(_silver(spark, source_dir, "student_id", "average_score", "attendance_pct", "study_hours_per_day"))
     return out.select("src_file", "src_line", "student_id", "risk_score", "risk_level")
 
 
 def kpi_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_region(scored_master(spark, source_dir))
+    return gold.kpi_region(_master(spark, source_dir, "school_id", "status"))
 
 
 def kpi_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_rate(scored_master(spark, source_dir), "school_type")
+    return gold.kpi_rate(_master(spark, source_dir, "school_id", "status"), "school_type")
 
 
 def kpi_milieu(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_rate(scored_master(spark, source_dir), "milieu")
+    return gold.kpi_rate(_master(spark, source_dir, "school_id", "status"), "milieu")
 
 
 def kpi_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_rate(scored_master(spark, source_dir), "grade_level")
+    return gold.kpi_rate(_master(spark, source_dir, "school_id", "grade_level", "status"), "grade_level")
 
 
 def kpi_gender(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_rate(scored_master(spark, source_dir), "gender")
+    return gold.kpi_rate(_master(spark, source_dir, "school_id", "gender", "status"), "gender")
 
 
 def kpi_internet(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_rate(scored_master(spark, source_dir), "internet_access")
+    return gold.kpi_rate(_master(spark, source_dir, "school_id", "internet_access", "status"), "internet_access")
 
 
 def kpi_parent_education(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_parent_education(scored_master(spark, source_dir))
+    return gold.kpi_parent_education(_master(spark, source_dir, "school_id", "parent_education", "status"))
 
 
 def kpi_global(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_global(scored_master(spark, source_dir))
+    return gold.kpi_global(_master(spark, source_dir, "school_id", "status"))
 
 
 def status_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.status_share(scored_master(spark, source_dir))
+    return gold.status_share(_master(spark, source_dir, "school_id", "status"))
 
 
 def kpi_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_engagement(scored_master(spark, source_dir))
+    return gold.kpi_engagement(_master(spark, source_dir, "school_id", "status", "average_score", "attendance_pct", "study_hours_per_day"))
 
 
 def kpi_risk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,7 +211,7 @@ def success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_rollup(scored_master(spark, source_dir))
+    return gold.kpi_rollup(_master(spark, source_dir, "school_id", "status"))
 
 
 def risk_band_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,21 +231,45 @@ def risk_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 def region_gap_national(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observed regional pass rate against the published national rate."""
     observed = kpi_region(spark, source_dir).select("region", "taux_reussite_pct")
-    out = joins.enrich(observed, silver_regions(spark, source_dir), "region", ["taux_reussite_national_pct"])
+    out = joins.enrich(observed, _regions(spark, source_dir), "region", ["taux_reussite_national_pct"])
     return out.withColumn("ecart_pct", round2(F.col("taux_reussite_pct") - F.col("taux_reussite_national_pct")))
 
 
 def school_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass rate per school id from the silver students alone (no join, orphan ids included)."""
-    return kpis.pass_rate(silver_students(spark, source_dir), "school_id", gold.passed(), count_status="status").select(
+    return kpis.pass_rate(_silver(spark, source_dir, "school_id", "status"), "school_id", gold.passed(), count_status="status").select(
         "school_id", "total_eleves", "admis", "taux_reussite_pct")
 
 
+def school_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Students in each risk band and the mean risk score per school, to direct support to where risk is concentrated."""
+    rows = gold.scored(_silver(spark, source_dir, "school_id", "average_score", "attendance_pct", "study_hours_per_day"))
+    names = dict(zip(("risque_faible", "risque_modere", "risque_eleve"), ("Risque faible", "Risque modéré", "Risque élevé")))
+    profile = rows.where(F.col("school_id").isNotNull()).groupBy("school_id").agg(
+        *[F.count_if(F.col("risk_level") == level).alias(name) for name, level in names.items()],
+        F.count(F.lit(1)).alias("total"), mean_round2("risk_score").alias("mean_risk_score"))
+    return profile.select("school_id", *names, "total", round2(F.col("risque_eleve") * 100 / F.col("total")).alias("share_eleve_pct"), "mean_risk_score")
+
+
+def enrollment_cohort_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass rate by week of enrolment, to see whether enrolling late lowers outcomes. Filled-in dates don't count."""
+    dated = _through(spark, source_dir, "standardize_dates").where(F.col("enrollment_date").isNotNull())
+    return kpis.pass_rate(dated.withColumn("week_start", week_monday("enrollment_date")), "week_start", gold.passed(), count_status="status").select(
+        "week_start", "total_eleves", "admis", "taux_reussite_pct")
+
+
+def region_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartiles of the average mark beside the pass rate per region: equal rates can hide different marks."""
+    master = _master(spark, source_dir, "school_id", "status", "average_score")
+    marks = stats.quantiles_by_group(master, "region", "average_score")
+    return marks.join(gold.kpi_rate(master, "region").select("region", "taux_reussite_pct"), "region", "left")
+
+
 def top_schools_per_region(spark: SparkSession, source_dir: str, k: int = 5, min_students: int = 30) -> DataFrame:
     """The ``k`` best pass rates per region among schools with ``min_students`` students with a status."""
     rates = school_pass_rates(spark, source_dir).where(F.col("total_eleves") >= min_students)
     regions_of = (
-        silver_schools(spark, source_dir).where(F.col("region").isNotNull())
+        _schools(spark, source_dir).where(F.col("region").isNotNull())
         .select(F.col("school_id").alias("__sid"), "region").distinct()
     )
     ranked = rates.join(regions_of, rates["school_id"] == regions_of["__sid"], "inner")
@@ -235,10 +283,10 @@ def top_schools_per_region(spark: SparkSession, source_dir: str, k: int = 5, min
 def school_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolment of each registered school against its capacity and teachers."""
     schools = (
-        silver_schools(spark, source_dir).groupBy("school_id")
+        _schools(spark, source_dir).groupBy("school_id")
         .agg(F.max("capacity").alias("capacity"), F.max("num_teachers").alias("num_teachers"))
     )
-    enrolled = silver_students(spark, source_dir).groupBy(F.col("school_id").alias("__sid")).agg(
+    enrolled = _silver(spark, source_dir, "school_id").groupBy(F.col("school_id").alias("__sid")).agg(
         F.count(F.lit(1)).alias("enrolled"))
     out = schools.join(enrolled, schools["school_id"] == enrolled["__sid"], "left")
     n = F.coalesce(F.col("enrolled"), F.lit(0)).cast("long")
@@ -251,7 +299,7 @@ def school_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def at_risk_roster(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest risk scores per school, for follow-up."""
-    scored_students = gold.scored(silver_students(spark, source_dir)).where(
+    scored_students = gold.scored(_silver(spark, source_dir, "student_id", "full_name", "school_id", "average_score", "attendance_pct", "study_hours_per_day")).where(
         F.col("school_id").isNotNull() & F.col("risk_score").isNotNull())
     top = kpis.top_k_per_group(
         scored_students, "school_id",
@@ -262,9 +310,9 @@ def at_risk_roster(spark: SparkSession, source_dir: str, k: int = 10) -> DataFra
 
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Student school ids with no school, and school regions with no region row."""
-    by_school = joins.orphan_keys(silver_students(spark, source_dir), silver_schools(spark, source_dir),
+    by_school = joins.orphan_keys(_silver(spark, source_dir, "school_id"), _schools(spark, source_dir),
                                   "school_id", relation="school_id")
-    by_region = joins.orphan_keys(silver_schools(spark, source_dir), silver_regions(spark, source_dir),
+    by_region = joins.orphan_keys(_schools(spark, source_dir), _regions(spark, source_dir),
                                   "region", relation="region")
     return by_school.unionByName(by_region)
 
@@ -289,12 +337,12 @@ def group_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.correlation(silver_students(spark, source_dir),
+    return stats.correlation(_silver(spark, source_dir, "average_score", "attendance_pct", "study_hours_per_day"),
                              [("attendance_pct", "average_score"), ("study_hours_per_day", "average_score")])
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.correlation_matrix(silver_students(spark, source_dir), rules.CORRELATION_COLUMNS)
+    return stats.correlation_matrix(_silver(spark, source_dir), rules.CORRELATION_COLUMNS)
 
 
 def histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,21 +350,21 @@ def histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def density_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.density_curve(silver_students(spark, source_dir), "average_score", points=200, bins=20)
+    return stats.density_curve(_silver(spark, source_dir, "average_score"), "average_score", points=200, bins=20)
 
 
 def scatter_density(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.scatter_density(silver_students(spark, source_dir),
+    return stats.scatter_density(_silver(spark, source_dir, "average_score", "attendance_pct", "study_hours_per_day"),
                                  [("attendance_pct", "average_score"), ("study_hours_per_day", "average_score")], bins=20)
 
 
 def score_quartiles_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.quantiles_by_group(silver_students(spark, source_dir), "grade_level", "average_score")
+    return stats.quantiles_by_group(_silver(spark, source_dir, "grade_level", "average_score"), "grade_level", "average_score")
 
 
 def approx_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     deciles = [round(0.1 * i, 1) for i in range(1, 10)]
-    return stats.approx_quantiles_by_group(silver_students(spark, source_dir), "grade_level", "average_score", deciles)
+    return stats.approx_quantiles_by_group(_silver(spark, source_dir, "grade_level", "average_score"), "grade_level", "average_score", deciles)
 
 
 def skewness_advice(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,7 +372,7 @@ def skewness_advice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrollment_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
-    df = silver_students(spark, source_dir).where(F.col("enrollment_date").isNotNull())
+    df = _silver(spark, source_dir, "enrollment_date", "status").where(F.col("enrollment_date").isNotNull())
     return df.groupBy(week_monday("enrollment_date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(gold.passed()).alias("admis"))
 
@@ -366,7 +414,7 @@ def risk_logistic_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     Runs the fit when called (a few aggregate passes) and returns one row per term.
     """
     features = ["average_score", "attendance_pct", "study_hours_per_day"]
-    rows = _model_rows(spark, silver_students(spark, source_dir), features)
+    rows = _model_rows(spark, _silver(spark, source_dir, "status", "average_score", "attendance_pct", "study_hours_per_day"), features)
     coefs = scoring.fit_logistic(rows, features, "__y")
     n = rows.count()
     terms = ["intercept", *features]
@@ -389,7 +437,7 @@ def _model_rows(spark: SparkSession, silver: DataFrame, features: list[str]) ->
 def risk_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each complete silver row scored by the learned logistic model, beside the fixed risk score."""
     features = ["average_score", "attendance_pct", "study_hours_per_day"]
-    silver = silver_students(spark, source_dir)
+    silver = _silver(spark, source_dir, "student_id", "status", "average_score", "attendance_pct", "study_hours_per_day")
     coefs = scoring.fit_logistic(_model_rows(spark, silver, features), features, "__y")
     rows = gold.scored(silver)
     for f in features:
@@ -465,10 +513,10 @@ def landing_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct student ids landed per day, estimated with a HyperLogLog++ sketch."""
-    raw = students_raw(spark, source_dir)
-    return raw.groupBy(utc_day("landed_at").alias("landing_day")).agg(
-        F.approx_count_distinct("student_id", rsd=0.005).cast("double").alias("approx_ids"))
+    """Distinct student ids landed per day, estimated with a HyperLogLog sketch (ids get a prefix, as the sketch skips empty ones)."""
+    ids = F.hll_sketch_agg(F.concat(F.lit("#"), "student_id"), F.lit(16))
+    return students_raw(spark, source_dir).groupBy(utc_day("landed_at").alias("landing_day")).agg(
+        F.hll_sketch_estimate(ids).cast("double").alias("approx_ids"))
 
 
 def approx_frequent_values(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
@@ -477,8 +525,7 @@ def approx_frequent_values(spark: SparkSession, source_dir: str, share: float =
 
 
 # ---------------------------------------------------------------- jobs that write
-# Each writes under a new folder in the session's shared checkpoint location and
-# returns what a reader of the written outputs sees.
+# Each replaces its outputs under ``output_dir`` and returns what a reader of them sees.
 
 def _raw_tables(spark: SparkSession, source_dir: str):
     from carnet.plans.layers import RawTables
@@ -489,17 +536,15 @@ def _raw_tables(spark: SparkSession, source_dir: str):
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the raw tables as bronze and report each table's shape."""
     from carnet.plans.layers import bronze_ingest as ingest
-    from carnet.session import scratch_dir
 
-    return ingest(spark, _raw_tables(spark, source_dir), scratch_dir(spark, "bronze"))
+    return ingest(spark, _raw_tables(spark, source_dir), output_dir(spark, source_dir, "bronze"))
 
 
 def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write silver, then the scored master, nine KPI tables and the export; returns the master."""
     from carnet.plans import layers
-    from carnet.session import scratch_dir
 
-    target = scratch_dir(spark, "gold")
+    target = output_dir(spark, source_dir, "gold")
     silver = layers.silver_build(spark, _raw_tables(spark, source_dir), target)
     return layers.gold_build(spark, silver, target)
 
@@ -507,9 +552,8 @@ def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def bi_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard CSV export, read back with the master's types."""
     from carnet.plans import layers
-    from carnet.session import scratch_dir
 
-    target = scratch_dir(spark, "export")
+    target = output_dir(spark, source_dir, "export")
     silver = layers.silver_build(spark, _raw_tables(spark, source_dir), target)
     master = layers.gold_build(spark, silver, target)
     return layers.read_bi_export(spark, f"{target}/gold_csv/bi_export", layers.bi_schema(master))
@@ -518,9 +562,8 @@ def bi_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload silver into the catalog and rebuild the master and six KPI tables there."""
     from carnet.plans import layers
-    from carnet.session import scratch_dir
 
-    home = scratch_dir(spark, "warehouse")
+    home = output_dir(spark, source_dir, "warehouse")
     silver = layers.silver_build(spark, _raw_tables(spark, source_dir), home)
     return layers.warehouse_publish(spark, silver, home)
 
@@ -528,18 +571,16 @@ def warehouse_publish(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole refresh, raw to published tables; returns the published regional KPI."""
     from carnet.plans import layers
-    from carnet.session import scratch_dir
 
-    out = layers.full_refresh(spark, _raw_tables(spark, source_dir), scratch_dir(spark, "refresh"))
+    out = layers.full_refresh(spark, _raw_tables(spark, source_dir), output_dir(spark, source_dir, "refresh"))
     return kpis.sort_by_metric(out, "taux_reussite_pct", ["region"])
 
 
 def incremental_students_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge landing days one at a time into a bronze table keyed by id; returns the merged table."""
-    from carnet.session import scratch_dir
     from carnet.streaming.incremental import incremental_merge
 
-    return incremental_merge(spark, students_raw(spark, source_dir), scratch_dir(spark, "merge"))
+    return incremental_merge(spark, students_raw(spark, source_dir), output_dir(spark, source_dir, "merge"))
 
 
 # ---------------------------------------------------------------- reports on the cleaning chain

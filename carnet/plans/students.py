@@ -18,7 +18,7 @@ step exists on its own for reports.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,14 +67,15 @@ def gender_from_first_name(df: DataFrame) -> DataFrame:
 
 
 def impute_mode(df: DataFrame) -> DataFrame:
-    return imputation.impute_mode(df, rules.MODE_FILLED)
+    present = [c for c in rules.MODE_FILLED if c in df.columns]
+    return imputation.impute_mode(df, present) if present else df
 
 
 MEDIAN_GROUPS = {**{c: "grade_level" for c in rules.MEDIAN_BY_GRADE}, **{c: "school_id" for c in rules.MEDIAN_BY_SCHOOL}}
 
 
-def impute_group_median(df: DataFrame) -> DataFrame:
-    return imputation.impute_group_median(df, MEDIAN_GROUPS)
+def impute_group_median(df: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda stats: stats) -> DataFrame:
+    return imputation.impute_group_median(df, {c: by for c, by in MEDIAN_GROUPS.items() if c in df.columns}, finish=finish)
 
 
 def approx_impute_group_median(df: DataFrame) -> DataFrame:
@@ -115,35 +116,48 @@ CLEANING_STEPS = STEP_NAMES[: STEP_NAMES.index("gender_from_first_name") + 1]
 IMPUTATION_STEPS = STEP_NAMES[len(CLEANING_STEPS):]
 
 
-def impute_students(cleaned: DataFrame, last_step: str = "recompute_average") -> DataFrame:
+def columns_behind(columns: Sequence[str]) -> list[str]:
+    """The student columns that imputing ``columns`` takes: themselves, marks behind an average, and group keys."""
+    need = {*columns} | ({*rules.SUBJECT_COLUMNS} if "average_score" in columns else set())
+    need |= {by for c, by in MEDIAN_GROUPS.items() if c in need} | ({"parent_education"} if "scholarship" in need else set())
+    return [c for c in rules.STUDENT_COLUMNS if c in need]
+
+
+def impute_students(cleaned: DataFrame, last_step: str = "recompute_average",
+                    materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply the imputation steps to cleaned rows, up to ``last_step`` included.
 
     Scholarship modes are taken from the rows after mode filling: the median
     fill in between changes neither parent education nor scholarship. Extra
-    columns of ``cleaned`` are carried through unchanged.
+    columns of ``cleaned`` are carried through unchanged, and steps whose column
+    is missing are left out. ``materialize`` writes the finished group statistics, so that
+    the join back knows how small they are and need not shuffle the students by grade.
     """
-    df = cleaned
-    after_modes = None
+    finish = materialize or (lambda stats: stats)
+    df = after_modes = cleaned
     for name in IMPUTATION_STEPS:
-        if name == "impute_scholarship_mode":
-            df = imputation.impute_group_mode(df, "scholarship", "parent_education", stats_from=after_modes)
-        else:
-            df = dict(STEPS)[name](df)
         if name == "impute_mode":
-            after_modes = df
+            df = after_modes = impute_mode(df)
+        elif name == "impute_group_median":
+            df = impute_group_median(df, finish)
+        elif name == "impute_scholarship_mode" and "scholarship" in df.columns:
+            df = imputation.impute_group_mode(df, "scholarship", "parent_education", stats_from=after_modes, finish=finish)
+        elif name == "recompute_average" and "average_score" in df.columns:
+            df = recompute_average(df)
         if name == last_step:
             return df
     raise ValueError(f"unknown imputation step {last_step!r}")
 
 
-def students_through(raw: DataFrame, last_step: str,
-                     materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def students_through(raw: DataFrame, last_step: str, materialize: Callable[[DataFrame], DataFrame] | None = None,
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """The raw student rows after every step of the chain up to ``last_step`` included.
 
-    Imputation reads the cleaned rows several times (global modes, medians by
-    grade, medians by school, scholarship modes). ``materialize``, when given, is
-    applied once to the cleaned rows before imputation, typically a checkpoint to
-    shared storage, so that those reads do not each re-run deduplication.
+    Imputation reads the cleaned rows several times (medians by grade, medians by school,
+    scholarship modes). ``materialize``, when given, is applied once to the cleaned rows
+    before those steps, typically a write to shared storage, so that the reads do not each
+    re-run deduplication. ``columns`` limits the work to these student columns, what they are
+    imputed from, and the lineage; without one that groups impute, nothing is written.
     """
     if last_step == "drop_duplicate_rows":
         return drop_duplicate_rows(raw)
@@ -154,14 +168,17 @@ def students_through(raw: DataFrame, last_step: str,
         df = dict(STEPS)[name](df)
         if name == last_step:
             return df
-    if materialize is not None:
+    if columns is not None:
+        df = df.select(*columns_behind(columns), *rules.LINEAGE_COLUMNS)
+    if materialize is not None and {*MEDIAN_GROUPS, "scholarship"} & {*df.columns}:
         df = materialize(df)
-    return impute_students(df, last_step)
+    return impute_students(df, last_step, materialize)
 
 
-def silver_students(raw: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def silver_students(raw: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """Deduplicated, cleaned, typed and imputed students."""
-    return students_through(raw, "recompute_average", materialize)
+    return students_through(raw, "recompute_average", materialize, columns)
 
 
 # ---------------------------------------------------------------- dimensions

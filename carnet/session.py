@@ -8,6 +8,8 @@ temporary folder of its own.
 
 from __future__ import annotations
 
+import atexit
+import hashlib
 import tempfile
 import uuid
 
@@ -45,5 +47,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder under the checkpoint root, removed by ``release_scratch``."""
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if not _scratch:
+        atexit.register(release_scratch, spark)
+    _scratch.append(path)
+    return path
+
+
+_scratch: list[str] = []
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Removes the scratch folders of this process. Call it once no result that reads them is still to be
+    run; at the latest it runs when the process ends."""
+    context = spark.sparkContext
+    while _scratch and context._jsc is not None:
+        path = context._jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def output_dir(spark: SparkSession, source_dir: str, purpose: str) -> str:
+    """Where a job keeps its outputs for one folder of raw tables: the same at every run, so that they are replaced.
+
+    The root is the setting ``spark.carnet.output.dir``, by default ``carnet`` in the warehouse folder.
+    """
+    root = spark.conf.get("spark.carnet.output.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/carnet"
+    return f"{root}/{hashlib.sha256(source_dir.encode()).hexdigest()[:12]}/{purpose}"

@@ -1,22 +1,18 @@
-"""Incremental, resumable merge of landing days into a bronze table keyed by student id.
-
-The target folder holds one sub-folder per merged landing day with the rows that
-day added: for each student id first seen that day, its earliest row. A day
-becomes part of the table only when its ``_COMMITTED`` marker exists, written
-after its rows, so each day commits entirely or not at all. A restart finds the
-first day without a marker and redoes it from scratch (its folder is
-overwritten), so no row is lost or duplicated.
-
-Because days are merged oldest first and arrival order starts with the landing
-time, a row merged later can never arrive earlier than a row already kept: first
-arrival wins by construction, and within a day the earliest row per id is kept,
-late-loaded files included. The merged table after the last day is the first row
-of every id over all landed rows.
+"""Incremental, resumable merge of landed files into a bronze table keyed by student id.
+
+The target holds commits: for each landing day, the files merged for it and their earliest
+row per student id. A commit counts only once its ``_COMMITTED`` marker exists, which is written
+last, so each day commits entirely or not at all, and what a stop left behind is never read.
+A file that lands late, for a day that was merged long ago, gets a further commit of that day.
+
+The merged table is the earliest row per id over all commits. So first arrival wins in
+whatever order files turn up, and merging a day never reads the days before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,69 +30,44 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def day_folder(target: str, day: dt.date) -> str:
-    return f"{target.rstrip('/')}/landing_day={day.isoformat()}"
+def commits(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the finished commits."""
+    fs, pattern = _fs(spark, f"{target.rstrip('/')}/landing_day=*/*/{MARKER}")
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
 
 
-def committed_days(spark: SparkSession, target: str, days: list[dt.date]) -> list[dt.date]:
-    return [d for d in days if _exists(spark, f"{day_folder(target, d)}/{MARKER}")]
+def pending_files(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """(src_file, landed_at, landing_day) of the landed files that no commit holds."""
+    landed = raw.select("src_file", "landed_at").distinct()
+    if done := commits(spark, target):
+        landed = landed.join(spark.read.parquet(*[f"{c}/files" for c in done]), ["src_file", "landed_at"], "left_anti")
+    return landed.withColumn("landing_day", utc_day("landed_at"))
 
 
-def merged_table(spark: SparkSession, target: str, days: list[dt.date]) -> DataFrame | None:
-    """The committed rows of the merged table (None before the first commit)."""
-    done = committed_days(spark, target, days)
-    if not done:
-        return None
-    return spark.read.parquet(*[day_folder(target, d) for d in done])
-
-
-def landing_days(raw: DataFrame) -> list[dt.date]:
-    """Distinct UTC landing days, oldest first (one small row per day reaches the driver)."""
-    return [r[0] for r in raw.select(utc_day("landed_at").alias("d")).distinct().orderBy("d").collect()]
-
-
-def merge_day(spark: SparkSession, raw: DataFrame, target: str, day: dt.date, days: list[dt.date]) -> None:
-    """Merge one landing day: its earliest row per id not yet in the table, then commit."""
+def merge_day(spark: SparkSession, raw: DataFrame, target: str, day: dt.date) -> None:
+    """Commit the files of one landing day that are not merged yet."""
     start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    rows = raw.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
-    first = keep_first_by_key(rows, ["student_id"], list(rules.ARRIVAL_ORDER))
-    earlier = [d for d in committed_days(spark, target, days) if d < day]
-    if earlier:
-        seen = spark.read.parquet(*[day_folder(target, d) for d in earlier]).select(F.col("student_id").alias("__sid"))
-        first = first.join(seen, first["student_id"].eqNullSafe(seen["__sid"]), "left_anti")
-    folder = day_folder(target, day)
-    first.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS).write.mode("overwrite").parquet(folder)
-    _touch(spark, f"{folder}/{MARKER}")
+    rows = raw.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1))))
+    folder = f"{target.rstrip('/')}/landing_day={day.isoformat()}/{uuid.uuid4().hex[:12]}"
+    pending_files(spark, rows, target).select("src_file", "landed_at").write.parquet(f"{folder}/files")
+    new = rows.join(spark.read.parquet(f"{folder}/files"), ["src_file", "landed_at"], "left_semi")
+    first = keep_first_by_key(new, ["student_id"], list(rules.ARRIVAL_ORDER))
+    first.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS).write.parquet(f"{folder}/rows")
+    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    fs.create(marker, True).close()
 
 
 def incremental_merge(spark: SparkSession, raw: DataFrame, target: str, stop_after: int | None = None) -> DataFrame:
-    """Merge every landing day not yet committed into ``target``, oldest first.
+    """Merge every landed file not yet in ``target``, oldest landing day first; returns the merged table.
 
     ``stop_after`` merges at most that many days in this call (to spread the work
-    or to exercise a restart). Returns the merged table as committed so far.
+    or to exercise a restart).
     """
-    days = landing_days(raw)
-    done = set(committed_days(spark, target, days))
-    merged = 0
-    for day in days:
-        if day in done:
-            continue
-        if stop_after is not None and merged >= stop_after:
-            break
-        merge_day(spark, raw, target, day, days)
-        merged += 1
-    table = merged_table(spark, target, days)
-    if table is None:
-        return raw.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS).where(F.lit(False))
-    return table.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS)
+    days = pending_files(spark, raw, target).select("landing_day").distinct().orderBy("landing_day").limit(stop_after or 1_000_000)
+    for day, in days.collect():
+        merge_day(spark, raw, target, day)
+    columns = [*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS]
+    done = commits(spark, target)
+    if not done:
+        return raw.select(*columns).where(F.lit(False))
+    return keep_first_by_key(spark.read.parquet(*[f"{c}/rows" for c in done]), ["student_id"], list(rules.ARRIVAL_ORDER)).select(*columns)

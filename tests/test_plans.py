@@ -2,6 +2,7 @@
 
 import re
 
+from carnet import session
 from carnet.plans import jobs
 
 
@@ -37,3 +38,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = normalise(jobs.kpi_engagement(spark, source).collect())
     assert a == b
+
+
+def test_grade_statistics_are_broadcast(spark, data_dir):
+    """Students are not shuffled by their few grades, even where only small tables may be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    plan = _plan(jobs.score_quartiles_by_level(spark, f"{data_dir}/sf0.01"))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_pass_rates_write_no_scratch(spark, data_dir):
+    before = len(session._scratch)
+    jobs.kpi_region(spark, f"{data_dir}/sf0.001").collect()
+    assert len(session._scratch) == before

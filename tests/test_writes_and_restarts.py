@@ -7,7 +7,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carnet import rules
+from carnet import rules, session
+from carnet.operators.kpis import group_means
 from carnet.plans import jobs, students
 from carnet.sources.catalog import publish_table
 from carnet.sources.csv import land_csv, read_csv_typed, write_csv
@@ -71,6 +72,37 @@ def test_incremental_merge_resumes_and_equals_keep_first(spark, data_dir):
     assert normalise(again.collect()) == expected
 
 
+def _landed(rows):
+    """Student rows with only an id, a name, a file and an hour of landing."""
+    blank = dict.fromkeys(rules.STUDENT_COLUMNS)
+    return [{**blank, "student_id": i, "full_name": n, "src_file": f, "src_line": 2, "landed_at": dt.datetime(2024, 1, d, 8)} for i, n, f, d in rows]
+
+
+def test_late_files_are_merged_and_win_by_arrival(spark):
+    schema = ", ".join(f"{c} string" for c in rules.STUDENT_COLUMNS) + ", src_file string, src_line bigint, landed_at timestamp"
+    early = _landed([("A", "day 1", "f1", 1), ("B", "day 3", "f3", 3)])
+    late = _landed([("B", "day 2", "f2", 2), ("C", "day 1", "f1b", 1), ("A", "day 1 too", "f1b", 1)])
+    target = _new_dir()
+    incremental_merge(spark, spark.createDataFrame(early, schema), target)
+    merged = incremental_merge(spark, spark.createDataFrame(early + late, schema), target)
+    assert sorted((r.student_id, r.full_name) for r in merged.collect()) == [("A", "day 1"), ("B", "day 2"), ("C", "day 1")]
+
+
+def test_one_huge_mark_does_not_stop_the_means(spark):
+    # 10.125 and 10.135 are ties at two places; 1e13 is a made-up outlier
+    rows = [("a", 10.12), ("a", 10.13), ("b", 10.13), ("b", 10.14), ("c", 1e13), ("c", 0.0), ("d", None)]
+    means = dict(group_means(spark.createDataFrame(rows, "g string, v double"), "g", [("v", "m")]).collect())
+    assert means == {"a": 10.12, "b": 10.14, "c": 5e12, "d": None}
+
+
+def test_scratch_is_removed(spark, data_dir):
+    jobs.kpi_engagement(spark, f"{data_dir}/sf0.001").collect()
+    made = [p.removeprefix("file:") for p in session._scratch]
+    assert made and all(map(os.path.isdir, made))
+    session.release_scratch(spark)
+    assert not any(map(os.path.exists, made)) and not session._scratch
+
+
 def test_full_refresh_rerun_gives_same_tables(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     first = normalise(jobs.full_refresh(spark, source).collect())
