@@ -72,12 +72,12 @@ def best_paths(messages: DataFrame, paths: int = 1) -> DataFrame:
         rounds.append(reach.where("above is not null").select("tree", "node", "above", "length"))
         up = reach.select("tree", F.col("node").alias("above"), F.col("above").alias("next"),
                           F.col("length").alias("more"), F.col("total").alias("extra"))
-        reach = (
-            reach.join(up, ["tree", "above"], "left")
-            .select("tree", "node", F.col("next").alias("above"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-                    (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total"))
-            .checkpoint()
+        climbed = (
+            reach.where("above is not null").join(up, ["tree", "above"])
+            .select("tree", "node", F.col("next").alias("above"), (F.col("length") + F.col("more")).alias("length"),
+                    (F.col("total") + F.col("extra")).alias("total"))
         )
+        reach = reach.where("above is null").unionByName(climbed).checkpoint()
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("length")), F.desc("length"), "node")
     ends = reach.where("above is null").join(leaves, ["tree", "node"], "left_semi").withColumn("rank", F.row_number().over(rank))
     path = ends.where(F.col("rank") <= paths).select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("from_leaf"))
