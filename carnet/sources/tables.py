@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carnet.rules import TABLE_KEYS
+from carnet.sources.csv import read_csv_typed
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -33,21 +36,13 @@ def require_columns(df: DataFrame, table_name: str, columns: tuple[str, ...] | N
     return df
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def read_typed(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+def read_typed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """A layer table under its declared column names, order and types.
 
-    CSV is read with the declared schema and fails on a value that does not fit;
+    CSV is read as ``write_csv`` wrote it and fails on a value that does not fit;
     other formats are cast to the schema by name.
     """
-    from pyspark.sql import functions as F
-
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
-                .option("enforceSchema", "false").csv(path))
+        return read_csv_typed(spark, path, schema)
     df = spark.read.format(fmt).load(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

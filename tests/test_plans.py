@@ -1,7 +1,5 @@
 """Plan shape: Spark-native expressions, partial aggregation, no whole-table windows."""
 
-import re
-
 from carnet import session
 from carnet.plans import jobs
 
@@ -23,10 +21,18 @@ def test_first_row_per_id_is_limited_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def _unpartitioned_windows(plan):
+    """Windows that list only their functions and their order, not a partitioning."""
+    return [line for line in plan.splitlines() if " Window [" in line and line.count("], [") < 2]
+
+
 def test_no_unpartitioned_window_over_rows(spark, data_dir):
+    numbers = spark.range(9).selectExpr("id", "id % 3 as k")
+    assert _unpartitioned_windows(_plan(numbers.selectExpr("row_number() over (order by id) as n")))
+    assert not _unpartitioned_windows(_plan(numbers.selectExpr("row_number() over (partition by k order by id) as n")))
     for job in (jobs.silver_students, jobs.kpi_region, jobs.at_risk_roster, jobs.top_schools_per_region):
         plan = _plan(job(spark, f"{data_dir}/sf0.001"))
-        assert not re.search(r"Window \[[^\]]*\], \[\]", plan)
+        assert not _unpartitioned_windows(plan)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):

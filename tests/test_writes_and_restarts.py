@@ -11,7 +11,8 @@ from carnet import rules, session
 from carnet.operators.kpis import group_means
 from carnet.plans import jobs, students
 from carnet.sources.catalog import publish_table
-from carnet.sources.csv import land_csv, read_csv_typed, write_csv
+from carnet.sources.csv import land_csv, read_csv_inferred, write_csv
+from carnet.sources.tables import read_typed
 from carnet.streaming.incremental import incremental_merge
 from oracle import normalise
 
@@ -28,10 +29,19 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     path = f"{_new_dir()}/out"
     write_csv(df, path)
     write_csv(df, path)  # replaces, never appends
-    back = read_csv_typed(spark, path, df.schema)
+    back = read_typed(spark, path, df.schema, "csv")
     assert normalise(back.collect()) == normalise(df.collect())
 
 
+def test_inferred_types_lose_no_digits(spark):
+    folder = _new_dir()
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
+        f.write("n,x,long,t\n1,1.5,123456789012345678901,a\nNA,2,7,3\n")
+    out = read_csv_inferred(spark, folder, ["n", "x", "long", "t"], ["NA", ""])
+    assert [t for _, t in out.dtypes] == ["bigint", "double", "string", "string"]
+    assert sorted(map(tuple, out.collect()), key=str) == [(1, 1.5, "123456789012345678901", "a"), (None, 2.0, "7", "3")]
+
+
 def test_land_csv_binds_by_header_name_and_checks_key(spark):
     folder = _new_dir()
     with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
@@ -54,8 +64,11 @@ def test_publish_swaps_versions_atomically(spark):
     assert first.count() == 3
     publish_table(spark, spark.range(2), "carnet_test_db", "t", home, keep_definition=True)
     assert spark.table("carnet_test_db.t").count() == 2
+    publish_table(spark, spark.range(4).selectExpr("id", "id * 2 as twice"), "carnet_test_db", "t", home)
+    assert spark.table("carnet_test_db.t").columns == ["id", "twice"]
+    assert first.count() == 3  # whoever read the first version still does
     versions = [d for d in os.listdir(f"{home}/t") if d.startswith("v-")]
-    assert len(versions) == 2
+    assert len(versions) == 3
 
 
 def test_incremental_merge_resumes_and_equals_keep_first(spark, data_dir):
