@@ -241,6 +241,21 @@ def school_pass_rates(spark: SparkSession, source_dir: str) -> DataFrame:
         "school_id", "total_eleves", "admis", "taux_reussite_pct")
 
 
+def school_expected_passes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passes of each school against those of students alike in level, parents' education and internet access elsewhere.
+
+    Schools differ in whom they teach; the gap to the expected passes compares them more fairly than raw rates do.
+    """
+    intake = ("grade_level", "parent_education", "internet_access")
+    rows = _silver(spark, source_dir, "school_id", "status", *intake).where(F.col("status").isNotNull())
+    counts = rows.groupBy("school_id", *intake).agg(F.count(F.lit(1)).alias("n"), F.count_if(gold.passed()).alias("passes"))
+    alike = counts.groupBy(*[F.col(c).alias(f"{c}_alike") for c in intake]).agg((F.sum("passes") / F.sum("n")).alias("rate"))
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_alike")) for c in intake]
+    schools = counts.where(F.col("school_id").isNotNull()).join(alike, same).groupBy("school_id").agg(
+        F.sum("n").alias("total_eleves"), F.sum("passes").alias("admis"), F.sum(F.col("n") * F.col("rate")).alias("admis_attendus"))
+    return schools.withColumn("ecart_pct", round2((F.col("admis") - F.col("admis_attendus")) * 100 / F.col("total_eleves")))
+
+
 def school_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students in each risk band and the mean risk score per school, to direct support to where risk is concentrated."""
     rows = gold.scored(_silver(spark, source_dir, "school_id", "average_score", "attendance_pct", "study_hours_per_day"))
@@ -540,6 +555,24 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest(spark, _raw_tables(spark, source_dir), output_dir(spark, source_dir, "bronze"))
 
 
+def silver_handoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver tables as CSV for the next stage; returns the students as it will load them.
+
+    All three are loaded under their declared types, which fails on another header or a value that does not fit.
+    """
+    from carnet.sources.csv import read_csv_typed, write_csv
+
+    target, loaded = output_dir(spark, source_dir, "handoff"), {}
+    tables = {"regions": _regions(spark, source_dir), "schools": _schools(spark, source_dir),
+              "students": _silver(spark, source_dir).select(*rules.STUDENT_COLUMNS)}
+    for name, df in tables.items():
+        write_csv(df, f"{target}/{name}")
+        loaded[name] = read_csv_typed(spark, f"{target}/{name}", df.schema, empty_as_null=True)
+        if name != "students":
+            loaded[name].write.format("noop").mode("overwrite").save()
+    return loaded["students"]
+
+
 def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write silver, then the scored master, nine KPI tables and the export; returns the master."""
     from carnet.plans import layers
