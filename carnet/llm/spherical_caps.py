@@ -2,10 +2,12 @@
 
 A filter is a direction; a vector passes it if its cosine with the direction exceeds a
 threshold, that is, if it lies in a spherical cap. Two close vectors often share a cap, two
-unrelated ones hardly ever. The directions form a structured random product code: each is
+unrelated ones hardly ever. With one threshold for all, some vectors would pass hardly any filter,
+and more of them the more filters there are; so each vector has its own, which a fixed number of
+directions exceed. The directions form structured random product codes: each is
 put together from one random codeword for each half of the (randomly turned) dimensions.
 So all directions that a vector passes are found from the cosines with the codewords alone
-(list decoding), not with every direction.
+(list decoding), not with every direction. Several independent codes make up for each other's misses.
 
 Vectors are joined on the filters they share, and every pair in a filter is verified by its
 cosine in double precision. The number of directions grows with the number of vectors, so
@@ -16,7 +18,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -28,42 +29,46 @@ from carnet.llm.batches import whole_keys
 from carnet.llm.components import connected_components, find, unite
 
 
-class ProductCode:
-    """Random filter directions for unit vectors of ``size`` dimensions.
+class ProductCodes:
+    """Random filter directions for unit vectors of ``size`` dimensions, in ``codes`` independent product codes.
 
-    ``per_vector`` is the mean number of filters that an evenly spread vector passes, and
-    ``vectors`` the number of vectors to spread over filters of about ``per_filter`` each.
+    Every vector passes its ``per_vector`` best filters, the same number in each code, and ``vectors``
+    is the number of vectors to spread over filters of about ``per_filter`` each.
     """
 
-    def __init__(self, size: int, vectors: int, per_vector: int = 24, per_filter: int = 16, seed: int = 42):
-        share = min(0.02, per_filter / max(1, vectors))
-        self.words = max(2, math.ceil(math.sqrt(per_vector / share)))
-        self.least = NormalDist().inv_cdf(1 - per_vector / self.words**2) / math.sqrt(size)
+    def __init__(self, size: int, vectors: int, per_vector: int = 24, per_filter: int = 16, codes: int = 4, seed: int = 42):
+        self.passed = math.ceil(per_vector / codes)
+        self.words = max(2, math.ceil(math.sqrt(self.passed * vectors / per_filter)))
         rng = np.random.default_rng(seed)
-        self.turn = np.linalg.qr(rng.standard_normal((size, size)))[0]
-        self.parts = []
-        for part in (slice(0, size // 2), slice(size // 2, size)):
-            code = rng.standard_normal((self.words, part.stop - part.start))
-            code /= np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-9)
-            self.parts.append((part, code * math.sqrt((part.stop - part.start) / size)))
-
-    def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, filter) of every filter whose direction exceeds the threshold, for each unit vector."""
-        turned = unit @ self.turn
-        first, second = (turned[:, part] @ code.T for part, code in self.parts)
-        order = np.argsort(-second, axis=1)
-        second = np.take_along_axis(second, order, axis=1)
-        row, word = np.nonzero(first + second[:, :1] > self.least)
-        need, found = self.least - first[row, word], []
-        for rank in range(self.words):  # the best codewords of the second half first, while they suffice
-            on = second[row, rank] > need
-            row, word, need = row[on], word[on], need[on]
-            found.append(np.stack([row, word * self.words + order[row, rank]]))
-            if not len(row):
-                break
-        row, cap = np.concatenate(found, axis=1)
-        at = np.lexsort((cap, row))
-        return row[at], cap[at]
+        self.codes = []
+        for _ in range(codes):
+            turn = np.linalg.qr(rng.standard_normal((size, size)))[0]
+            self.codes.append([self._codewords(rng, half) for half in (turn[:, : size // 2], turn[:, size // 2 :]) if half.size])
+
+    def _codewords(self, rng: np.random.Generator, half: np.ndarray) -> np.ndarray:
+        """Random directions within the dimensions of ``half``, as columns; no two are equal, so that none tie."""
+        words = rng.standard_normal((self.words, half.shape[1]))
+        words /= np.linalg.norm(words, axis=1, keepdims=True)
+        return half @ np.unique(words, axis=0).T
+
+    def decode(self, unit: np.ndarray) -> np.ndarray:
+        """The filters that each unit vector passes, one row per vector."""
+        found = []
+        for number, halves in enumerate(self.codes):
+            caps, sums = np.zeros((len(unit), 1), dtype=np.int64), np.zeros((len(unit), 1))
+            for half in halves:
+                cosines = unit @ half
+                words = _largest(cosines, self.passed)
+                sums = (sums[:, :, None] + np.take_along_axis(cosines, words, axis=1)[:, None]).reshape(len(unit), -1)
+                caps = (caps[:, :, None] * self.words + words[:, None]).reshape(len(unit), -1)
+            found.append(np.take_along_axis(caps, _largest(sums, self.passed), axis=1) + number * self.words**2)
+        return np.concatenate(found, axis=1)
+
+
+def _largest(values: np.ndarray, count: int) -> np.ndarray:
+    """Columns of the ``count`` largest values of each row, or of all if there are fewer."""
+    count = min(count, values.shape[1])
+    return np.argpartition(-values, count - 1, axis=1)[:, :count]
 
 
 def embedding_duplicates(
@@ -78,7 +83,7 @@ def embedding_duplicates(
     zero or hold null or non-finite components link with nothing; vectors of different lengths
     neither. Equal vectors of a label are compared as one and counted as often as they occur.
 
-    ``per_vector`` filters are passed by a vector on average; more of them miss fewer links.
+    ``per_vector`` filters are passed by each vector; more of them miss fewer links.
     The members of a filter are compared in blocks of about ``block_rows``.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(embedding).alias("vector"))
@@ -91,7 +96,7 @@ def embedding_duplicates(
     shape = classes.groupBy("label", F.size("vector").alias("size")).count().groupBy("size").agg(F.max("count").alias("most"))
     found = None
     for size, most in shape.collect():  # vectors of one table have one length, as a rule
-        part = _links(classes.where(F.size("vector") == size), ProductCode(size, most, per_vector), min_cosine, block_rows)
+        part = _links(classes.where(F.size("vector") == size), ProductCodes(size, most, per_vector), min_cosine, block_rows)
         found = part if found is None else found.unionByName(part)
     alone = lambda df: df.select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -112,7 +117,7 @@ def embedding_duplicates(
     return grouped.unionByName(alone(rows.where(~sound)))
 
 
-def _links(classes: DataFrame, code: ProductCode, min_cosine: float, block_rows: int) -> DataFrame:
+def _links(classes: DataFrame, code: ProductCodes, min_cosine: float, block_rows: int) -> DataFrame:
     """(class, n, near): linked vectors to add up by class, and links that join all that is linked."""
     fields = ["label", "class", "copies", "vector"]
     source = classes.select(*fields)
@@ -120,9 +125,9 @@ def _links(classes: DataFrame, code: ProductCode, min_cosine: float, block_rows:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = max(1, (1 << 22) // code.words)
         for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
-            row, cap = code.decode(_unit_vectors(batch.column("vector")))
-            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-            caps = pa.ListArray.from_arrays(pa.array(ends), pa.array(cap))
+            passed = code.decode(_unit_vectors(batch.column("vector")))
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * passed.shape[1]
+            caps = pa.ListArray.from_arrays(pa.array(ends), pa.array(passed.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, caps], names=[*fields, "caps"])
 
     decoded = source.mapInArrow(decode, T.StructType(source.schema.fields + [T.StructField("caps", T.ArrayType(T.LongType()))]))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carnet.llm.spherical_caps import embedding_duplicates
+from carnet.llm.spherical_caps import ProductCodes, embedding_duplicates
 from test_simhash import components
 
 SCHEMA = "vec_id long, embedding array<float>, label int, class string, cap int"
@@ -43,6 +43,30 @@ def test_links_and_components_equal_brute_force(spark, block_rows):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("vectors", [2_000, 200_000, 5_000_000])
+@pytest.mark.parametrize("cosine", [0.98, 0.93])
+def test_different_vectors_share_a_filter_at_every_size(vectors, cosine):
+    rng = np.random.default_rng(7)
+    one, across = rng.standard_normal((2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    across -= (across * one).sum(axis=1, keepdims=True) * one
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    codes = ProductCodes(64, vectors)
+    passed = [codes.decode(v) for v in (one, cosine * one + np.sqrt(1 - cosine**2) * across)]
+    shared = [bool(set(a) & set(b)) for a, b in zip(*(p.tolist() for p in passed))]
+    assert np.mean(shared) >= 0.995
+
+
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_short_vectors_share_a_filter(spark, size):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.standard_normal(size).astype(np.float32)], 1, "", 0) for i in range(300)]
+    links, groups = brute_force(rows)
+    got = embedding_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.n_links for r in got) >= 0.98 * sum(links.values()) > 0
+    assert all(r.n_links <= links[r.vec_id] for r in got)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     good, nan = [1.0, 2.0, 3.0], float("nan")
     rows = [(9, good), (4, good), (4, good), (1, None), (2, []), (3, [0.0, 0.0, 0.0]), (5, [1.0, None, 3.0]), (6, [nan, 2.0, 3.0]),
