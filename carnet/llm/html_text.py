@@ -24,6 +24,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption header hgroup address details summary center hr".split()) | MARGINS
+#: Elements that can stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 CONTAINERS = frozenset("body main article section div td".split())
 #: Elements that an opening tag of the same group ends.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -59,6 +61,8 @@ class _Blocks(HTMLParser):
         self.linked = self.number = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag in BLOCKS:
             self.end_block()
             self._close_open({"p"} | CLOSES.get(tag, set()), BLOCKS - {"p"} - CLOSES.get(tag, set()))
@@ -77,6 +81,11 @@ class _Blocks(HTMLParser):
         step = tag + "." + ".".join(sorted(named.split())) if named else tag
         self.open.append((tag, step, self.number, out))
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """Ends a head whose end tag is left out: at ``anywhere`` also if elements in it are still open."""
+        if self.open[-1][0] == "head" or anywhere and any(t == "head" for t, *_ in self.open):
+            self._close_open({"head"}, set())
+
     def _close_open(self, tags: set[str], stop: frozenset[str] | set[str]) -> None:
         """Ends the innermost element of ``tags``, unless one of ``stop`` stands between."""
         for i in range(len(self.open) - 1, 0, -1):
@@ -94,6 +103,8 @@ class _Blocks(HTMLParser):
         self._close_open({tag}, CONTAINERS - {tag} if tag not in CONTAINERS else set())
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.open[-1][3]:
             self.text.append(data)
             if any(t == "a" for t, *_ in self.open):

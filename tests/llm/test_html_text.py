@@ -22,6 +22,12 @@ PAGES = [
 ]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<span>", "", "<noscript><img src=x><body>"])
+def test_head_without_end_tag(start):
+    assert main_text(f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}{LONG}") == LONG.strip()
+    assert main_text(f"<head><template><div>Hidden</div></template>{start}{LONG}") == LONG.strip()
+
+
 @pytest.mark.parametrize(("html", "text"), PAGES)
 def test_main_text(html, text):
     found = main_text(html)
