@@ -1,17 +1,20 @@
 """Main text of web pages by tag-path ratios.
 
 All text blocks of a page that hang on the same path of tags are judged together: their
-length, their punctuation and the share of text inside links are added up per path. Each
-path's weight is smoothed with that of the container its blocks stand in, so that a heading or
-a one-word paragraph shares the fate of the article around it. Both are fused into one score, and the paths
-and containers above a threshold are the content.
+length, their punctuation and the share of text inside links are added up per path, and in the same
+way per container that blocks stand in, so that a heading or a one-word paragraph shares the fate
+of the article around it. Content is what comes near the strongest path or container in weight, or reads
+like it: few links, and punctuation about as often. So a section stays however many others a page has.
+Unlinked text between such parts, within the innermost element that holds them all, belongs to them.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -51,7 +54,7 @@ def _surrounds(name: str, tag: str) -> bool:
 
 
 class _Blocks(HTMLParser):
-    """Collects (path, container, text, linked characters) for each block, in page order."""
+    """Collects (path, container, text, linked characters, in an article, numbers of open elements) for each block, in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -116,25 +119,53 @@ class _Blocks(HTMLParser):
             blocks = [x for x in self.open if x[0] in BLOCKS]
             article = next((x[2] for x in self.open if x[0] in ("article", "main")), None)
             container = article or next((x[2] for x in reversed(blocks) if x[0] in CONTAINERS), 0)
-            self.blocks.append(("/".join(x[1] for x in blocks), container, text, self.linked, article is not None))
+            self.blocks.append(("/".join(x[1] for x in blocks), container, text, self.linked, article is not None, [x[2] for x in self.open]))
         self.text, self.linked = [], 0
 
 
+@dataclass
+class _Tally:
+    """What the blocks of a path or container add up to."""
+
+    weight: float = 0
+    chars: int = 0
+    linked: int = 0
+    marks: int = 0
+    article: bool = False
+
+    def like(self, strongest: _Tally) -> bool:
+        """Whether this is content too, by its weight or, unless only the other is an article, by its kind of text."""
+        if self.weight >= LEAST_SHARE * strongest.weight:
+            return True
+        prose = 2 * self.linked < self.chars and self.marks * strongest.chars >= LEAST_SHARE * strongest.marks * self.chars
+        return prose and self.article >= strongest.article
+
+
 def main_text(html: str | None) -> str:
     """The article's text: white space in a block as one space, blocks joined by line breaks; empty if there is none."""
     page = _Blocks()
     page.feed(html or "")
     page.close()
     page.end_block()
-    paths: dict[str, float] = defaultdict(float)
-    containers: dict[int, float] = defaultdict(float)
-    for path, container, text, linked, article in page.blocks:
-        weight = max(0, len(text) - 2 * linked) * (1 + min(1.0, 20 * len(_PUNCTUATION.findall(text)) / len(text))) * (20 if article else 1)
-        paths[path] += weight
-        containers[container] += weight
-    total = sum(paths.values())
-    kept = [text for path, container, text, *_ in page.blocks if max(paths[path], containers[container]) >= LEAST_SHARE * total > 0]
-    return "\n".join(kept)
+    tallies: dict[str | int, _Tally] = defaultdict(_Tally)
+    for path, container, text, linked, article, _ in page.blocks:
+        marks = len(_PUNCTUATION.findall(text))
+        weight = max(0, len(text) - 2 * linked) * (1 + min(1.0, 20 * marks / len(text))) * (20 if article else 1)
+        for tally in (tallies[path], tallies[container]):
+            tally.weight += weight
+            tally.chars += len(text)
+            tally.linked += linked
+            tally.marks += marks
+            tally.article = article
+    strongest = max(tallies.values(), key=lambda t: t.weight, default=_Tally())
+    if not strongest.weight:
+        return ""
+    content = {key for key, tally in tallies.items() if tally.like(strongest)}
+    around = commonprefix([x[5] for x in page.blocks if x[0] in content or x[1] in content])
+    return "\n".join(
+        text for path, container, text, linked, article, within in page.blocks
+        if path in content or container in content
+        or article >= strongest.article and 2 * linked < len(text) and within[: len(around)] == around)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -35,6 +35,20 @@ def test_main_text(html, text):
     assert "item" in found or found == text
 
 
+@pytest.mark.parametrize("tag", ["section", "div", "article"])
+@pytest.mark.parametrize("lengths", [[5] * 5, [5] * 40, [60, 1, 9, 2, 30, 1]])
+def test_all_sections_of_a_long_page_stay(tag, lengths):
+    menu = "<ul class='top'><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul>"
+    parts = [f"<{tag} id='part{i}'><h2>Part {i}</h2><p>{LONG * n}</p></{tag}>" for i, n in enumerate(lengths)]
+    text = "\n".join(f"Part {i}\n{(LONG * n).strip()}" for i, n in enumerate(lengths))
+    assert main_text(f"<body><div>{menu}</div>{''.join(parts)}") == text
+
+
+def test_unlinked_text_between_sections_stays():
+    page = f"<div class='tagline'>Site</div><div id='a'><div id='b'><p>{LONG}</p></div><div id='t'>Between</div><div id='c'><p>{LONG * 9}</p></div></div>"
+    assert main_text(page) == f"{LONG.strip()}\nBetween\n{(LONG * 9).strip()}"
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(i, h, "old") for i, (h, _) in enumerate(PAGES)] + [(9, "<p>x" * 50_000, "")], "page_id long, html string, text string")
     got = {r.page_id: r for r in extract_main_text(pages).collect()}
