@@ -2,8 +2,9 @@
 
 Spans of four kinds (email, ip, card, phone) follow from fixed patterns and always stay.
 Beside them, generous generators propose further spans, which may overlap: long digit groups and
-strings that look like keys or passwords. Boosted trees score each candidate by its format
-and by the characters around it, and those above a calibrated threshold are added.
+strings that look like keys or passwords. A candidate that a word before it names, such as "password=",
+is added whatever it looks like. Boosted trees score the others by their format
+and by the characters around them, and those above a calibrated threshold are added.
 
 The trees are fitted on a bounded sample of candidates that label themselves: a string named by a word
 such as "password" is a secret, a digit group that a fixed pattern confirms is personal. Those words and
@@ -38,7 +39,11 @@ _DIGIT = re.compile(r"[0-9]")
 
 DIGIT_GROUP = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 KEY_LIKE = re.compile(r"(?<![A-Za-z0-9_/+.@-])[A-Za-z0-9_/+-]{12,}+(?![.@])")
-NAMED_SECRET = re.compile(r"(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?$", re.IGNORECASE)
+_SECRET_NAME = r"(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?"
+NAMED_SECRET = re.compile(_SECRET_NAME + "$", re.IGNORECASE)
+AFTER_NAME = re.compile(_SECRET_NAME + r"([^\s\"'<>]++)", re.IGNORECASE)
+#: A digit, or a capital that does not just begin a word.
+_UNLIKE_WORDS = re.compile(r"[0-9]|(?<=[A-Za-z/+_-])[A-Z]")
 
 #: Beginnings of the access keys of common services.
 KNOWN_KEY = re.compile(r"AKIA|ASIA|ghp_|glpat-|xox[bp]-|sk_live_")
@@ -77,11 +82,18 @@ def _order(span: Span) -> tuple:
 
 
 def candidates(text: str) -> list[Span]:
-    """Spans that might be personal: digit groups, and strings of 12 characters or more with a digit or in capitals."""
-    if not _DIGIT.search(text):
-        return []
+    """Spans that might be personal: digit groups, all strings named as secrets, and those of 12 characters or more with a digit or an inner capital."""
     spans = [(*m.span(), "number") for m in DIGIT_GROUP.finditer(text)]
-    return spans + [(*m.span(), "secret") for m in KEY_LIKE.finditer(text) if _DIGIT.search(m[0])]
+    secrets = {m.span() for m in KEY_LIKE.finditer(text) if _UNLIKE_WORDS.search(m[0])}
+    for m in AFTER_NAME.finditer(text):
+        if value := m[1].rstrip(".,;:!?)]}"):
+            secrets.add((m.start(1), m.start(1) + len(value)))
+    return spans + [(*span, "secret") for span in sorted(secrets)]
+
+
+def named(text: str, span: Span) -> bool:
+    """Whether a word before the span tells that it is a secret."""
+    return span[2] == "secret" and bool(NAMED_SECRET.search(text[max(0, span[0] - 24) : span[0]]))
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -94,7 +106,7 @@ def features(text: str, span: Span) -> list[float]:
     switches = sum(a.isdigit() != b.isdigit() for a, b in zip(inner, inner[1:]))
     groups = re.findall(r"[0-9]+", inner)
     return [
-        kind == "secret", size, digits, digits / size, capitals / size, spread, spread / math.log2(size), switches / size, len(groups),
+        kind == "secret", size, digits, digits / size, capitals / size, spread, spread / max(1.0, math.log2(size)), switches / size, len(groups),
         max(map(len, groups), default=0), len(re.findall(r"[^A-Za-z0-9]", inner)) / size, before.endswith(("=", ":")), before.endswith(('"', "'")),
         after in ('"', "'") and after != "", before[-1:].isalnum(), after.isalnum(), before[-1:] == "+", kind == "number" and luhn("".join(groups)),
     ]
@@ -102,22 +114,27 @@ def features(text: str, span: Span) -> list[float]:
 
 @dataclass
 class PersonalDataModel:
-    """Boosted trees and, for each kind of candidate, the score from which it counts; none if it never does."""
+    """Boosted trees and, for each kind of candidate, the score from which it counts; none if it counts only where it is named."""
 
     trees: BoostedTrees | None
     least: dict[str, float]
 
     def spans(self, text: str | None) -> list[Span]:
-        """Base spans, and accepted candidates that overlap neither those nor a better candidate."""
+        """Base spans, and named or accepted candidates that overlap neither those nor a better candidate."""
         if not text:
             return []
         kept = base_spans(text)
-        proposed = [s for s in candidates(text) if s[2] in self.least] if self.trees else []
+        proposed = candidates(text)
         if proposed:
             taken = _Taken(text, kept)
-            scores = self.trees.predict(np.array([features(text, s) for s in proposed], dtype=float))
-            for score, span in sorted(zip(scores.tolist(), proposed), key=lambda x: (-x[0], x[1])):
-                if score >= self.least[span[2]] and not taken.meets(span):
+            sure = [s for s in proposed if named(text, s)]
+            ranked = [(math.inf, s) for s in sorted(sure, key=lambda s: (s[0], -s[1]))]
+            unsure = sorted({s for s in proposed if self.trees and s[2] in self.least} - set(sure))
+            if unsure:
+                scores = self.trees.predict(np.array([features(text, s) for s in unsure], dtype=float))
+                ranked += sorted(zip(scores.tolist(), unsure), key=lambda x: (-x[0], x[1]))
+            for score, span in ranked:
+                if (score == math.inf or score >= self.least[span[2]]) and not taken.meets(span):
                     taken.add(span)
                     kept.append(span)
             kept.sort(key=_order)
@@ -174,7 +191,7 @@ def _examples(text: str) -> list[list[float]]:
     def known(span: Span) -> bool:
         if span[2] == "number":
             return personal.meets(span)
-        return bool(NAMED_SECRET.search(text[max(0, span[0] - 24) : span[0]]) or KNOWN_KEY.match(text, span[0]))
+        return named(text, span) or bool(KNOWN_KEY.match(text, span[0]))
 
     return [[*map(float, features(text, s)), float(known(s))] for s in spans]
 

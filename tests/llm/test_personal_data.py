@@ -55,6 +55,19 @@ def test_trees_find_secrets_that_nothing_names(model):
     assert model.spans("order number-1234-of-spring 2024 came") == []
 
 
+@pytest.mark.parametrize("secret", ["hunter2", "CorrectHorseBattery", "x", "letmein", "p@ss!w0rd", "ABCDEFGHIJKLMNOP"])
+def test_named_secrets_of_any_form_are_found(model, secret):  # all of them made up for the test
+    for text in (f"password={secret} end", f"user: bob, password: '{secret}'.", f"API_KEY = {secret}."):
+        at = text.index(secret, text.index("=" if "=" in text else "password:"))
+        assert model.spans(text) == pd.PersonalDataModel(None, {}).spans(text) == [(at, at + len(secret), "secret")]
+
+
+def test_long_strings_without_digits_are_proposed():
+    for text in ("CorrectHorseBattery", "QWERTYUIOPASDF"):
+        assert pd.candidates(f"it was {text} then") == [(7, 7 + len(text), "secret")]
+    assert pd.candidates("Straightforwardly internationalisation") == []
+
+
 def test_odd_rows_and_redaction(spark, model):
     rows = [(1, None, 0), (2, "", 0), (3, "mail a@b.co or 10.0.0.1, x", 0), (3, "mail a@b.co or 10.0.0.1, x", 0), (4, "word " * 100_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
