@@ -7,7 +7,8 @@ is added whatever it looks like. Boosted trees score the others by their format
 and by the characters around them, and those above a calibrated threshold are added.
 
 The trees are fitted on a bounded sample of candidates that label themselves: a string named by a word
-such as "password" is a secret, a digit group that a fixed pattern confirms is personal. Those words and
+such as "password" is a secret, a digit group named by one such as "phone" is personal, and so is a phone
+number that a fixed pattern confirms, written without its + and separators. Those words and
 checks are not among the features, so the trees find such spans where nothing names them.
 """
 
@@ -19,6 +20,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,6 +47,10 @@ AFTER_NAME = re.compile(_SECRET_NAME + r"([^\s\"'<>]++)", re.IGNORECASE)
 #: A digit, or a capital that does not just begin a word.
 _UNLIKE_WORDS = re.compile(r"[0-9]|(?<=[A-Za-z/+_-])[A-Z]")
 
+NAMED_NUMBER = re.compile(
+    r"\b(?:(?:tele|cell)?phone|tel|mobile|cell|fax|whatsapp|ssn|social security|passport|national id|t[eé]l[eé]phone|tel[eé]fono|telefon|m[oó]vil|dni)"
+    r"(?:\s(?:number|no|nr|is)\b)*[\s.:#=\"'(+-]{1,4}$", re.IGNORECASE)
+
 #: Beginnings of the access keys of common services.
 KNOWN_KEY = re.compile(r"AKIA|ASIA|ghp_|glpat-|xox[bp]-|sk_live_")
 
@@ -92,8 +98,9 @@ def candidates(text: str) -> list[Span]:
 
 
 def named(text: str, span: Span) -> bool:
-    """Whether a word before the span tells that it is a secret."""
-    return span[2] == "secret" and bool(NAMED_SECRET.search(text[max(0, span[0] - 24) : span[0]]))
+    """Whether a word before the span tells that it is a secret, or a personal number."""
+    pattern = NAMED_SECRET if span[2] == "secret" else NAMED_NUMBER
+    return bool(pattern.search(text[max(0, span[0] - 32) : span[0]]))
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -108,7 +115,7 @@ def features(text: str, span: Span) -> list[float]:
     return [
         kind == "secret", size, digits, digits / size, capitals / size, spread, spread / max(1.0, math.log2(size)), switches / size, len(groups),
         max(map(len, groups), default=0), len(re.findall(r"[^A-Za-z0-9]", inner)) / size, before.endswith(("=", ":")), before.endswith(('"', "'")),
-        after in ('"', "'") and after != "", before[-1:].isalnum(), after.isalnum(), before[-1:] == "+", kind == "number" and luhn("".join(groups)),
+        after in ('"', "'") and after != "", before[-1:].isalnum(), after.isalnum(),
     ]
 
 
@@ -168,6 +175,10 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int =
     examples = with_text_columns(chosen.select("text"), "text", "examples array<array<double>>", lambda: lambda texts: [[_examples(t or "") for t in texts]])
     found = examples.select(F.explode("examples")).limit(4 * sample).collect()
     table = np.array(sorted(r[0] for r in found), dtype=float)
+    if len(table):  # an unnamed number written like the named ones may well be one of them, so it teaches nothing
+        shape, label = table[:, -2], table[:, -1]
+        unclear = (label == 0) & (shape > 0) & np.isin(shape, shape[label == 1])
+        table = np.delete(table[~unclear], -2, axis=1)
     if not len(table) or len(set(table[:, -1])) < 2:
         return PersonalDataModel(None, {})
     held = np.arange(len(table)) % 4 == 3
@@ -178,22 +189,30 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int =
         own = x[held][:, 0] == (kind == "secret")
         order = np.argsort(-scores[own])
         right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
-        if len(good := np.flatnonzero(right >= precision)):
+        last = np.diff(scores[own][order], append=-1) < 0  # equal scores are accepted together
+        if len(good := np.flatnonzero((right >= precision) & last)):
             least[kind] = max(0.5, float(scores[own][order][good[-1]]))
     return PersonalDataModel(trees, least)
 
 
 def _examples(text: str) -> list[list[float]]:
-    """Features of each candidate, and 1 if it is known to be personal or secret, else 0."""
-    spans = candidates(text)
-    personal = _Taken(text, base_spans(text)) if spans else None
-
-    def known(span: Span) -> bool:
-        if span[2] == "number":
-            return personal.meets(span)
-        return named(text, span) or bool(KNOWN_KEY.match(text, span[0]))
-
-    return [[*map(float, features(text, s)), float(known(s))] for s in spans]
+    """Features of each candidate, a number for the way its digits are grouped (0 if they are not), and 1 if it is known to be personal or secret, else 0."""
+    spans, base = candidates(text), base_spans(text)
+    confirmed, out = _Taken(text, base), []
+    for span in spans:
+        start, end, kind = span
+        if kind == "number" and confirmed.meets(span):
+            continue  # never to be added; phone numbers follow in another form
+        shape = _DIGIT.sub("9", text[start:end]) if kind == "number" else ""
+        known = named(text, span) or kind == "secret" and bool(KNOWN_KEY.match(text, start))
+        out.append([*map(float, features(text, span)), float(crc32(shape.encode()) if shape.strip("9") else 0), float(known)])
+    for start, end, kind in base:
+        if kind == "phone":
+            digits = "".join(_DIGIT.findall(text[start:end]))
+            bare = text[max(0, start - 2) : start] + digits + text[end : end + 1]
+            at = min(2, start)
+            out.append([*map(float, features(bare, (at, at + len(digits), "number"))), 0.0, 1.0])
+    return out
 
 
 def find_personal_data(docs: DataFrame, model: PersonalDataModel, text: str = "text") -> DataFrame:

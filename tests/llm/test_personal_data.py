@@ -68,6 +68,20 @@ def test_long_strings_without_digits_are_proposed():
     assert pd.candidates("Straightforwardly internationalisation") == []
 
 
+def test_trees_find_numbers_that_no_pattern_matches(spark):
+    # invented phone and identity numbers, half of them named, among order numbers and dates
+    rng = random.Random(6)
+    n = lambda size: "".join(rng.choices("0123456789", k=size))
+    forms = [lambda: f"phone: {n(3)}-555-{n(4)} now", lambda: f"we met {n(3)}-555-{n(4)} there", lambda: f"her SSN is {n(3)}-{n(2)}-{n(4)} ok",
+             lambda: f"order {n(16)} came", lambda: f"on 2024-0{rng.randint(1, 9)}-{rng.randint(10, 28)} it rained", lambda: f"ring +1 ({n(3)}) 555-{n(4)} now"]
+    model = pd.fit(spark.createDataFrame([(i, forms[i % 6]()) for i in range(1800)], "doc_id long, text string"))
+    for number in ("312-555-9087", "219-09-9999", "13125559087"):
+        text = f"then came {number} again"
+        assert pd.base_spans(text) == [] and model.spans(text) == [(10, 10 + len(number), "number")]
+    assert model.spans("then came 2023-11-30 again") == model.spans("then came 1234567890123456 again") == []
+    assert pd.PersonalDataModel(None, {}).spans("Tel. 312 555 9087") == [(5, 17, "number")]
+
+
 def test_odd_rows_and_redaction(spark, model):
     rows = [(1, None, 0), (2, "", 0), (3, "mail a@b.co or 10.0.0.1, x", 0), (3, "mail a@b.co or 10.0.0.1, x", 0), (4, "word " * 100_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
