@@ -23,11 +23,17 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document of smallest id of each group whose fingerprints differ in three bits at most."""
-    first = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").checkpoint()
-    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
-    repeated = first.count() > first.distinct().count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """The document of smallest id of each group whose fingerprints differ in three bits at most.
+
+    Rows are told apart by a number of their own, written with them, as ids may be null or repeated.
+    """
+    path = f"{scratch_dir(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

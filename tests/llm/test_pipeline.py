@@ -18,3 +18,12 @@ def test_stages_take_effect(spark, data_dir, tokenizer_dir, tmp_path):
     texts = {r.doc_id: r.decoded_text for r in decode(result, f"{tokenizer_dir}/byte_bpe_50k.json").collect()}
     assert result.count() == len(texts) and texts[904] == "Write to the office of the station at <email> and the"
     assert not {900, 901, 902, 903} & texts.keys() and len(texts) > 40
+
+
+def test_clean_documents_with_null_or_repeated_ids_stay(spark):
+    texts = ["The harbour was quiet before the first boats came in", "Seven engineers measured the old bridge twice last week",
+             "Bread needs time, warmth and a little patience to rise", "Nobody had told the orchestra about the second concert"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[3]), (None, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == sorted(rows[:4], key=lambda r: r[1])
