@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carnet.llm import (
-    bpe, chat, decontamination, html_text, language, personal_data, shards, simhash, spherical_caps, token_counts,
+    bpe, chat, cross_polytope, decontamination, html_text, language, lexical_search, merkle, personal_data, shards, simhash,
+    spherical_caps, token_counts,
 )
 from carnet.llm.vocabulary import tokenizer_path
+from carnet.session import scratch_dir
 from carnet.sources.tables import read_table
 
 
@@ -75,3 +77,33 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data and secrets in each document: counts by kind and all spans."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return personal_data.find_personal_data(docs, personal_data.fit(docs)).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return cross_polytope.nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def prove_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Proofs of all documents against one root, checked with a fifth of them changed: these must fail.
+
+    The change puts the text in lower case (A-Z), so a changed document without capitals still holds.
+    """
+    docs, folder = read_table(spark, tables, "documents"), scratch_dir(spark, "manifest")
+    digest = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    capitals = "".join(map(chr, range(65, 91)))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                         F.when(changed, digest(F.translate("text", capitals, capitals.lower()))).alias("changed_leaf"))
+    merkle.write_manifest(leaves, folder, group="source", order="doc_id", digest="leaf")
+    proofs = merkle.read_proofs(spark, folder)
+    siblings = F.array_join(F.transform("steps", lambda step: F.concat(step["left"], step["right"])), "")
+    return proofs.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("row.changed_leaf", "leaf"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def search_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
