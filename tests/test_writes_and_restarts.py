@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from carnet import rules, session
 from carnet.operators.kpis import group_means
 from carnet.plans import jobs, students
-from carnet.sources.catalog import publish_table
+from carnet.sources.catalog import publish_csv, publish_table, published_version, superseded_versions
 from carnet.sources.csv import land_csv, read_csv_inferred, write_csv
 from carnet.sources.tables import read_typed
 from carnet.streaming.incremental import incremental_merge
@@ -67,8 +68,93 @@ def test_publish_swaps_versions_atomically(spark):
     publish_table(spark, spark.range(4).selectExpr("id", "id * 2 as twice"), "carnet_test_db", "t", home)
     assert spark.table("carnet_test_db.t").columns == ["id", "twice"]
     assert first.count() == 3  # whoever read the first version still does
-    versions = [d for d in os.listdir(f"{home}/t") if d.startswith("v-")]
-    assert len(versions) == 3
+    assert len(os.listdir(f"{home}/t")) == 3
+
+
+def _typed_table(spark, name, fmt="parquet"):
+    """A warehouse table made by hand, with one row."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS carnet_typed_db")
+    spark.sql(f"CREATE TABLE carnet_typed_db.{name} (ID INT COMMENT 'the key', MARK DECIMAL(5,2), DAY DATE) USING {fmt} "
+              "COMMENT 'made by hand' TBLPROPERTIES ('team' = 'results')")
+    spark.sql(f"INSERT INTO carnet_typed_db.{name} VALUES (1, 9.5, DATE'2024-01-01')")
+
+
+def _definition(spark, name):
+    lines = [tuple(r) for r in spark.sql(f"DESCRIBE EXTENDED carnet_typed_db.{name}").collect()]
+    return [r for r in lines if r[0] in ("ID", "MARK", "DAY", "Provider", "Type", "Comment", "Table Properties")]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "csv"])
+def test_a_stored_table_is_reloaded_and_keeps_its_definition(spark, fmt):
+    home, name = _new_dir(), f"reloaded_{fmt}"
+    _typed_table(spark, name, fmt)
+    before, reader = _definition(spark, name), spark.table(f"carnet_typed_db.{name}")
+    for n in (3, 2):
+        rows = spark.range(n).selectExpr("date'2025-01-01' as day", "id", "id + 0.5 as mark")
+        publish_table(spark, rows, "carnet_typed_db", name, home, keep_definition=True)
+        assert spark.table(f"carnet_typed_db.{name}").agg(F.count("ID"), F.sum("MARK")).first() == (n, n * n / 2)
+    assert _definition(spark, name) == before
+    assert reader.count() == 1
+
+
+def test_a_failed_reload_leaves_the_old_rows_and_no_files(spark):
+    home = _new_dir()
+    _typed_table(spark, "kept")
+    rows = spark.range(1, 4).selectExpr("id", "date'2025-01-01' as day")
+    with pytest.raises(Exception, match="MARK can't hold"):
+        publish_table(spark, rows.selectExpr("*", "id * 500 as mark"), "carnet_typed_db", "kept", home, keep_definition=True)
+    with pytest.raises(ValueError, match="mark"):
+        publish_table(spark, rows, "carnet_typed_db", "kept", home, keep_definition=True)
+    assert [r.ID for r in spark.table("carnet_typed_db.kept").collect()] == [1]
+    assert not os.path.exists(f"{home}/kept") or not os.listdir(f"{home}/kept")
+
+
+def test_replacing_a_stored_table_of_other_columns_keeps_its_rows_under_another_name(spark):
+    _typed_table(spark, "moved")
+    publish_table(spark, spark.range(5), "carnet_typed_db", "moved", _new_dir())
+    assert spark.table("carnet_typed_db.moved").columns == ["id"]
+    aside = [t.name for t in spark.catalog.listTables("carnet_typed_db") if t.name.startswith("moved_before_")]
+    assert [spark.table(f"carnet_typed_db.{t}").count() for t in aside] == [1]
+
+
+def test_partitioned_tables_are_refused_before_anything_is_written(spark):
+    home = _new_dir()
+    spark.sql("CREATE DATABASE IF NOT EXISTS carnet_typed_db")
+    spark.sql("CREATE TABLE carnet_typed_db.parted (id BIGINT, p INT) USING parquet PARTITIONED BY (p)")
+    with pytest.raises(ValueError, match="partitioned"):
+        publish_table(spark, spark.range(2).selectExpr("id", "1 as p"), "carnet_typed_db", "parted", home, keep_definition=True)
+    assert not os.listdir(home)
+
+
+def test_unchanged_refreshes_leave_one_version_and_old_ones_are_listed_after_a_while(spark):
+    home, at_once = _new_dir(), dt.timedelta(0)
+    publish = lambda rows: publish_table(spark, rows, "carnet_test_db", "daily", home)
+    first = publish(spark.range(100))
+    for parts in range(1, 10):
+        assert publish(spark.range(100).repartition(parts)) == first
+    assert len(os.listdir(f"{home}/daily")) == 1
+    assert superseded_versions(spark, "carnet_test_db", "daily", home, at_once) == []
+    time.sleep(0.01)
+    second = publish(spark.range(99))
+    time.sleep(0.01)
+    assert published_version(spark, "carnet_test_db", "daily") == second
+    assert superseded_versions(spark, "carnet_test_db", "daily", home) == []
+    assert superseded_versions(spark, "carnet_test_db", "daily", home, at_once) == [first]
+
+
+def test_csv_exports_are_swapped_whole(spark):
+    home = _new_dir()
+    rows = [("a,\"b\"", 1.5), ("", None), (None, 2.0), (" x\ny ", -1.0)]
+    export = lambda data: publish_csv(spark, spark.createDataFrame(data, "`name %` string, v double"), "carnet_csv_db", "export", home)
+    first = export(rows)
+    reader = spark.table("carnet_csv_db.export")
+    assert normalise(reader.collect()) == normalise(rows)
+    second = export(rows[:1])
+    assert spark.table("carnet_csv_db.export").count() == 1 and reader.count() == 4
+    for folder in (first, second):
+        part = next(f for f in os.listdir(folder) if f.endswith(".csv"))
+        with open(f"{folder}/{part}", encoding="utf-8") as file:
+            assert file.readline() == "name %,v\n"
 
 
 def test_incremental_merge_resumes_and_equals_keep_first(spark, data_dir):
