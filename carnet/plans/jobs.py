@@ -610,10 +610,14 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_students_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge landing days one at a time into a bronze table keyed by id; returns the merged table."""
-    from carnet.streaming.incremental import incremental_merge
-
-    return incremental_merge(spark, students_raw(spark, source_dir), output_dir(spark, source_dir, "merge"))
+    """Merge landing days one at a time into a bronze table keyed by id, open to all as ``bronze.students_merged``."""
+    from carnet.streaming.incremental import incremental_merge, publish_merged
+
+    target = output_dir(spark, source_dir, "merge")
+    merged = incremental_merge(spark, students_raw(spark, source_dir), target)
+    if merged.inputFiles():
+        publish_merged(spark, target, "bronze", "students_merged")
+    return merged
 
 
 # ---------------------------------------------------------------- reports on the cleaning chain

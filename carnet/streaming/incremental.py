@@ -1,12 +1,14 @@
-"""Incremental, resumable merge of landed files into a bronze table keyed by student id.
+"""Incremental, resumable merge of landed files into a bronze table with one row per student id.
 
-The target holds commits: for each landing day, the files merged for it and their earliest
-row per student id. A commit counts only once its ``_COMMITTED`` marker exists, which is written
-last, so each day commits entirely or not at all, and what a stop left behind is never read.
-A file that lands late, for a day that was merged long ago, gets a further commit of that day.
+Each landing day is committed first: its new files and their earliest row per student id. A commit counts only once
+its ``_COMMITTED`` marker exists, which is written last, so each day commits entirely or not at all, and what a
+stop left behind is never read. A file that lands late, for a day that was merged long ago, gets a further
+commit of that day.
 
-The merged table is the earliest row per id over all commits. So first arrival wins in
-whatever order files turn up, and merging a day never reads the days before it.
+The table itself lies in buckets by a hash of the id. Once the days are committed, each bucket that they touch is
+written anew with the earliest row per id; the others stay as they are. A list of the buckets' folders, completed by a
+marker like a commit, makes up one state of the table. So first arrival wins in whatever order files turn up, no
+day is read twice, and a reader of one state is not disturbed by the next.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from carnet.functions import utc_day
 from carnet.operators.cleaning import keep_first_by_key
 
 MARKER = "_COMMITTED"
+COLUMNS = [*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,17 +33,35 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def commits(spark: SparkSession, target: str) -> list[str]:
-    """Folders of the finished commits."""
-    fs, pattern = _fs(spark, f"{target.rstrip('/')}/landing_day=*/*/{MARKER}")
-    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(pattern) or [])
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and have their marker, by name."""
+    fs, marked = _fs(spark, f"{pattern}/{MARKER}")
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(marked) or [])
+
+
+def _finish(spark: SparkSession, folder: str) -> None:
+    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    fs.create(marker, True).close()
+
+
+def _state(spark: SparkSession, target: str) -> str | None:
+    """Folder of the table's newest state."""
+    return (_finished(spark, f"{target}/states/*") or [None])[-1]
+
+
+def _new_commits(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the commits that the table's newest state doesn't hold yet."""
+    found, state = _finished(spark, f"{target}/commits/landing_day=*/*"), _state(spark, target)
+    held = {r[0] for r in spark.read.parquet(f"{state}/commits").collect()} if state else set()  # one row a commit
+    return [c for c in found if c.rsplit("/", 1)[-1] not in held]
 
 
 def pending_files(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """(src_file, landed_at, landing_day) of the landed files that no commit holds."""
-    landed = raw.select("src_file", "landed_at").distinct()
-    if done := commits(spark, target):
-        landed = landed.join(spark.read.parquet(*[f"{c}/files" for c in done]), ["src_file", "landed_at"], "left_anti")
+    """(src_file, landed_at, landing_day) of the landed files that neither the table nor a commit holds."""
+    landed, state = raw.select("src_file", "landed_at").distinct(), _state(spark, target)
+    done = [f"{c}/files" for c in _new_commits(spark, target)] + ([f"{state}/files"] if state else [])
+    if done:
+        landed = landed.join(spark.read.parquet(*done), ["src_file", "landed_at"], "left_anti")
     return landed.withColumn("landing_day", utc_day("landed_at"))
 
 
@@ -48,26 +69,73 @@ def merge_day(spark: SparkSession, raw: DataFrame, target: str, day: dt.date) ->
     """Commit the files of one landing day that are not merged yet."""
     start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
     rows = raw.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1))))
-    folder = f"{target.rstrip('/')}/landing_day={day.isoformat()}/{uuid.uuid4().hex[:12]}"
+    folder = f"{target}/commits/landing_day={day.isoformat()}/{uuid.uuid4().hex[:12]}"
     pending_files(spark, rows, target).select("src_file", "landed_at").write.parquet(f"{folder}/files")
     new = rows.join(spark.read.parquet(f"{folder}/files"), ["src_file", "landed_at"], "left_semi")
     first = keep_first_by_key(new, ["student_id"], list(rules.ARRIVAL_ORDER))
-    first.select(*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS).write.parquet(f"{folder}/rows")
-    fs, marker = _fs(spark, f"{folder}/{MARKER}")
-    fs.create(marker, True).close()
+    first.select(*COLUMNS).write.parquet(f"{folder}/rows")
+    _finish(spark, folder)
+
 
+def compact(spark: SparkSession, target: str, buckets: int = 32) -> None:
+    """Bring the commits since the table's last state into its buckets.
 
-def incremental_merge(spark: SparkSession, raw: DataFrame, target: str, stop_after: int | None = None) -> DataFrame:
+    The number of ``buckets`` is set by the first state. One task writes each, so choose it for about a gigabyte a bucket.
+    """
+    commits, state = _new_commits(spark, target), _state(spark, target)
+    if not commits:
+        return
+    places = {r["bucket"]: r["folder"] for r in spark.read.parquet(f"{state}/buckets").collect()} if state else dict.fromkeys(range(buckets))
+    bucket = F.pmod(F.xxhash64("student_id"), F.lit(len(places))).cast("int")
+    rows = spark.read.parquet(*[f"{c}/rows" for c in commits]).select(*COLUMNS)
+    touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+    if held := [places[b] for b in touched if places[b]]:
+        rows = rows.unionByName(spark.read.parquet(*held))
+    number = int(state.rsplit("/", 1)[-1].split("-")[0]) + 1 if state else 0
+    folder = f"{target}/states/{number:08d}-{uuid.uuid4().hex[:12]}"
+    dealt = rows.withColumn("bucket", bucket).repartition(len(places), "bucket")
+    keep_first_by_key(dealt, ["bucket", "student_id"], list(rules.ARRIVAL_ORDER)).write.partitionBy("bucket").parquet(f"{folder}/rows")
+
+    places |= {b: f"{folder}/rows/bucket={b}" for b in touched}
+    spark.createDataFrame(sorted(places.items()), "bucket int, folder string").coalesce(1).write.parquet(f"{folder}/buckets")
+    before = [f"{state}/{{}}"] if state else []
+    names = spark.createDataFrame([(c.rsplit("/", 1)[-1],) for c in commits], "commit string")
+    files = spark.read.parquet(*[f"{c}/files" for c in commits])
+    for name, new in (("commits", names), ("files", files)):
+        old = [spark.read.parquet(p.format(name)) for p in before]
+        (new.unionByName(old[0]) if old else new).coalesce(1).write.parquet(f"{folder}/{name}")  # names only
+    _finish(spark, folder)
+
+
+def merged_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The merged table in its newest state, one row per student id; None before the first."""
+    if not (state := _state(spark, target)):
+        return None
+    return spark.read.parquet(*_folders(spark, state)).select(*COLUMNS)
+
+
+def _folders(spark: SparkSession, state: str) -> list[str]:
+    return [r["folder"] for r in spark.read.parquet(f"{state}/buckets").where("folder is not null").collect()]
+
+
+def publish_merged(spark: SparkSession, target: str, database: str, name: str) -> None:
+    """Let the view ``database.name`` show the newest state, so that any reader of the catalog can open it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    columns = ", ".join(f"`{c}`" for c in COLUMNS)
+    parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{folder}`" for folder in _folders(spark, _state(spark, target)))
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {parts}")
+
+
+def incremental_merge(spark: SparkSession, raw: DataFrame, target: str, stop_after: int | None = None, buckets: int = 32) -> DataFrame:
     """Merge every landed file not yet in ``target``, oldest landing day first; returns the merged table.
 
     ``stop_after`` merges at most that many days in this call (to spread the work
     or to exercise a restart).
     """
+    target = target.rstrip("/")
     days = pending_files(spark, raw, target).select("landing_day").distinct().orderBy("landing_day").limit(stop_after or 1_000_000)
     for day, in days.collect():
         merge_day(spark, raw, target, day)
-    columns = [*rules.STUDENT_COLUMNS, *rules.LINEAGE_COLUMNS]
-    done = commits(spark, target)
-    if not done:
-        return raw.select(*columns).where(F.lit(False))
-    return keep_first_by_key(spark.read.parquet(*[f"{c}/rows" for c in done]), ["student_id"], list(rules.ARRIVAL_ORDER)).select(*columns)
+    compact(spark, target, buckets)
+    merged = merged_table(spark, target)
+    return raw.select(*COLUMNS).where(F.lit(False)) if merged is None else merged

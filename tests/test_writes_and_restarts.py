@@ -14,7 +14,7 @@ from carnet.plans import jobs, students
 from carnet.sources.catalog import publish_csv, publish_table, published_version, superseded_versions
 from carnet.sources.csv import land_csv, read_csv_inferred, write_csv
 from carnet.sources.tables import read_typed
-from carnet.streaming.incremental import incremental_merge
+from carnet.streaming.incremental import incremental_merge, merge_day, merged_table, publish_merged
 from oracle import normalise
 
 
@@ -187,6 +187,29 @@ def test_late_files_are_merged_and_win_by_arrival(spark):
     assert sorted((r.student_id, r.full_name) for r in merged.collect()) == [("A", "day 1"), ("B", "day 2"), ("C", "day 1")]
 
 
+def test_a_day_rewrites_only_the_buckets_of_its_students(spark):
+    schema = ", ".join(f"{c} string" for c in rules.STUDENT_COLUMNS) + ", src_file string, src_line bigint, landed_at timestamp"
+    rows = _landed([(f"S{i}", "first", "f1", 1) for i in range(200)] + [(None, "no id", "f1", 1)])
+    later = _landed([("S7", "later", "f2", 2), ("new", "later", "f2", 2)])
+    target = _new_dir()
+    before = incremental_merge(spark, spark.createDataFrame(rows, schema), target, buckets=8)
+    after = incremental_merge(spark, spark.createDataFrame(rows + later, schema), target, buckets=8)
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) in (1, 2)
+    assert after.count() == after.select("student_id").distinct().count() == 202 and before.count() == 201
+    assert after.where("student_id = 'S7'").first().full_name == "first"
+    publish_merged(spark, target, "carnet_test_db", "students_merged")
+    assert normalise(spark.table("carnet_test_db.students_merged").collect()) == normalise(after.collect())
+
+
+def test_a_stop_between_commit_and_table_loses_nothing(spark):
+    schema = ", ".join(f"{c} string" for c in rules.STUDENT_COLUMNS) + ", src_file string, src_line bigint, landed_at timestamp"
+    raw = spark.createDataFrame(_landed([("A", "day 1", "f1", 1), ("B", "day 2", "f2", 2)]), schema)
+    target = _new_dir()
+    merge_day(spark, raw, target, dt.date(2024, 1, 1))  # stopped before the table was written
+    assert merged_table(spark, target) is None
+    assert sorted(r.student_id for r in incremental_merge(spark, raw, target).collect()) == ["A", "B"]
+
+
 def test_one_huge_mark_does_not_stop_the_means(spark):
     # 10.125 and 10.135 are ties at two places; 1e13 is a made-up outlier
     rows = [("a", 10.12), ("a", 10.13), ("b", 10.13), ("b", 10.14), ("c", 1e13), ("c", 0.0), ("d", None)]
