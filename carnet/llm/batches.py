@@ -20,6 +20,13 @@ def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.Record
         yield batch.slice(start, rows)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def with_text_columns(
     df: DataFrame, text: str, fields: str, worker: Callable[[], Callable[[list[str | None]], list[list]]]
 ) -> DataFrame:

@@ -33,7 +33,15 @@ def test_any_two_substitutions_are_found(spark):
     found = decontamination.contaminated(frame, bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected | {(204, 3)}
     assert all(12 <= r.overlap_words <= r.item_words for r in found) and len(found) == len(expected) + 2
-    kept = decontamination.remove_contaminated(frame, bench)
-    assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [*range(100, 120), 200, 201, 202, 203]
     assert decontamination.contaminated(frame.where(F.lit(False)), bench).count() == 0
     assert decontamination.contaminated(frame, bench.where(F.lit(False))).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Which sea is the deepest?"), (2, "Name it"), (3, "水是由哪两种元素组成的化合物呢"), (4, "one two three four five six seven eight nine ten eleven")]
+    docs = [(1, "He asked: which SEA is the deepest, and left"), (2, "which sea is the very deepest"), (3, "Name it!"), (4, "Name it after her"),
+            (5, "问题：水是由哪两种元素组成的化合物呢？"), (6, "水是生命之源"), (7, items[3][1]), (8, items[3][1].replace("six", "6"))]
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} long, text string")
+    found = decontamination.contaminated(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2), (5, 3), (7, 4)]
+    assert all(r.overlap_words == r.item_words or r.item_words >= 12 for r in found)

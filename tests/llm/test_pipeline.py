@@ -27,3 +27,21 @@ def test_clean_documents_with_null_or_repeated_ids_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=lambda r: r[1]) == sorted(rows[:4], key=lambda r: r[1])
+
+
+def test_leaks_are_dropped_row_by_row(spark, tmp_path):
+    """Documents that share an id with a leak stay; a leak without id goes. The columns clash with names used inside."""
+    item = "Which sea is the deepest of all"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"Quiz: {item}?", 1, "a"), (1, "A clean text about boats", 2, "b"), (None, item, 3, "c"), (None, "Another clean text", 4, "d"), (2, None, 5, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long, _lang_pred string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r._row for r in kept.collect()) == [2, 4, 5]
+    alike = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert alike.columns == docs.columns and alike.count() == 5
+
+
+def test_an_empty_corpus_passes_every_stage(spark, data_dir, tmp_path):
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
