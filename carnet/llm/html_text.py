@@ -14,7 +14,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -53,75 +53,107 @@ def _surrounds(name: str, tag: str) -> bool:
     return words[0] in SURROUNDINGS or words[-1] in SURROUNDINGS and words[0] not in BESIDE
 
 
+class _Open(NamedTuple):
+    """An open element, with what it takes over from those around it, so that none of them is looked at again."""
+
+    tag: str
+    number: int  # in page order
+    out: bool  # left out of the text
+    path: int  # number of the path of blocks that ends here
+    block: int  # place of the innermost block among the open elements
+    holder: int  # place of the innermost container
+    container: int  # number of that container
+    article: int | None  # number of the outermost article
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, container, text, linked characters, in an article, numbers of open elements) for each block, in page order."""
+    """Collects (path, container, text, linked characters, in an article, innermost element) for each block, in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple] = []
-        self.open: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, step of the path, number, left out
+        self.open = [_Open("", 0, False, 0, 0, 0, 0, None)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
+        self.paths: dict[tuple[int, str], int] = {}
+        self.parents = [0]
         self.text: list[str] = []
-        self.linked = self.number = 0
+        self.linked = 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
             self._end_head(anywhere=tag == "body")
         if tag in BLOCKS:
             self.end_block()
-            self._close_open({"p"} | CLOSES.get(tag, set()), BLOCKS - {"p"} - CLOSES.get(tag, set()))
+            if self.open[self.open[-1].block].tag in {"p"} | CLOSES.get(tag, set()):
+                self._close(self.open[-1].block)
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
-        self.number += 1
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        inside = {t for t, *_ in self.open}
+        above, number, place = self.open[-1], len(self.parents), len(self.open)
+        self.parents.append(above.number)
+        named = {k: v.lower().split() for k, v in attrs if k in ("class", "id", "role") and v}
+        step = ".".join([tag, *sorted(name for names in named.values() for name in names)])
         out = (
-            self.open[-1][3] or tag in HIDDEN or tag in MARGINS or tag == "header" and not inside & {"article", "main"}
-            or tag not in ("html", "body", "main") and any(_surrounds(name, tag) for name in named.lower().split())
+            above.out or tag in HIDDEN or tag in MARGINS or tag == "header" and above.article is None
+            or tag not in ("html", "body", "main") and any(self._surrounds(k, name, tag) for k, names in named.items() for name in names)
             or any(k == "hidden" for k, _ in attrs)
         )
-        step = tag + "." + ".".join(sorted(named.split())) if named else tag
-        self.open.append((tag, step, self.number, out))
+        article = number if above.article is None and tag in ("article", "main") else above.article
+        holds = tag in CONTAINERS
+        self.open.append(_Open(
+            tag, number, out, self.paths.setdefault((above.path, step), len(self.paths) + 1) if tag in BLOCKS else above.path,
+            place if tag in BLOCKS else above.block, place if holds else above.holder, number if holds else above.container, article))
+        self.places[tag].append(place)
+
+    def _surrounds(self, attribute: str, name: str, tag: str) -> bool:
+        """In an article an id names its part of the text, such as "related-work", unless it is just "comments" or the like."""
+        if attribute == "id" and self.open[-1].article is not None:
+            return name in SURROUNDINGS
+        return _surrounds(name, tag)
 
     def _end_head(self, anywhere: bool = False) -> None:
         """Ends a head whose end tag is left out: at ``anywhere`` also if elements in it are still open."""
-        if self.open[-1][0] == "head" or anywhere and any(t == "head" for t, *_ in self.open):
-            self._close_open({"head"}, set())
-
-    def _close_open(self, tags: set[str], stop: frozenset[str] | set[str]) -> None:
-        """Ends the innermost element of ``tags``, unless one of ``stop`` stands between."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                del self.open[i:]
-                return
-            if self.open[i][0] in stop:
-                return
+        if self.places["head"] and (anywhere or self.open[-1].tag == "head"):
+            self._close(self.places["head"][-1])
+
+    def _close(self, place: int) -> None:
+        """Ends the open element at ``place`` and all in it."""
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_block()
-        if tag in ("html", "body"):
-            return
-        self._close_open({tag}, CONTAINERS - {tag} if tag not in CONTAINERS else set())
+        if tag not in ("html", "body") and self.places[tag] and (tag in CONTAINERS or self.places[tag][-1] > self.open[-1].holder):
+            self._close(self.places[tag][-1])
 
     def handle_data(self, data):
         if data.strip():
             self._end_head()
-        if not self.open[-1][3]:
+        if not self.open[-1].out:
             self.text.append(data)
-            if any(t == "a" for t, *_ in self.open):
+            if self.places["a"]:
                 self.linked += len(data.strip())
 
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            blocks = [x for x in self.open if x[0] in BLOCKS]
-            article = next((x[2] for x in self.open if x[0] in ("article", "main")), None)
-            container = article or next((x[2] for x in reversed(blocks) if x[0] in CONTAINERS), 0)
-            self.blocks.append(("/".join(x[1] for x in blocks), container, text, self.linked, article is not None, [x[2] for x in self.open]))
+            inner = self.open[-1]
+            self.blocks.append((f"path {inner.path}", inner.article or inner.container, text, self.linked, inner.article is not None, inner.number))
         self.text, self.linked = [], 0
 
+    def around(self, elements: list[int]) -> list[bool]:
+        """For each element of the page whether it lies in the innermost one that holds all ``elements``."""
+        first, last = min(elements), max(elements)  # numbers follow page order, so these two are the farthest apart
+        while first != last:
+            first, last = sorted((first, self.parents[last]))
+        within = [False] * len(self.parents)
+        for number, parent in enumerate(self.parents):
+            within[number] = number == first or within[parent]
+        return within
+
 
 @dataclass
 class _Tally:
@@ -161,11 +193,11 @@ def main_text(html: str | None) -> str:
     if not strongest.weight:
         return ""
     content = {key for key, tally in tallies.items() if tally.like(strongest)}
-    around = commonprefix([x[5] for x in page.blocks if x[0] in content or x[1] in content])
+    around = page.around([x[5] for x in page.blocks if x[0] in content or x[1] in content])
     return "\n".join(
-        text for path, container, text, linked, article, within in page.blocks
+        text for path, container, text, linked, article, inner in page.blocks
         if path in content or container in content
-        or article >= strongest.article and 2 * linked < len(text) and within[: len(around)] == around)
+        or article >= strongest.article and 2 * linked < len(text) and around[inner])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -3,7 +3,7 @@
 Spans of four kinds (email, ip, card, phone) follow from fixed patterns and always stay.
 Beside them, generous generators propose further spans, which may overlap: long digit groups and
 strings that look like keys or passwords. A candidate that a word before it names, such as "password=",
-is added whatever it looks like. Boosted trees score the others by their format
+is added whatever it looks like, unless it may be plain prose or code. Boosted trees score the others by their format
 and by the characters around them, and those above a calibrated threshold are added.
 
 The trees are fitted on a bounded sample of candidates that label themselves: a string named by a word
@@ -37,7 +37,7 @@ EMAIL, EMAIL_AFRESH = re.compile(_EMAIL), re.compile(rf"(?<![A-Za-z0-9._%+-]){_E
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DIGIT = re.compile(r"[0-9]")
+_DIGIT, _WORD = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]?[a-z]+")
 
 DIGIT_GROUP = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 KEY_LIKE = re.compile(r"(?<![A-Za-z0-9_/+.@-])[A-Za-z0-9_/+-]{12,}+(?![.@])")
@@ -98,9 +98,18 @@ def candidates(text: str) -> list[Span]:
 
 
 def named(text: str, span: Span) -> bool:
-    """Whether a word before the span tells that it is a secret, or a personal number."""
-    pattern = NAMED_SECRET if span[2] == "secret" else NAMED_NUMBER
-    return bool(pattern.search(text[max(0, span[0] - 32) : span[0]]))
+    """Whether a word before the span tells that it is a secret, or a personal number.
+
+    A call is code. An ordinary word after a colon and a space, without quotes, may be prose ("the secret: never
+    give up") or the name of a type, so the colon proves nothing there.
+    """
+    start, end, kind = span
+    before = text[max(0, start - 32) : start]
+    if kind == "number":
+        return bool(NAMED_NUMBER.search(before))
+    if "(" in text[start : end + 1] and before[-1:] not in ("'", '"') or before.endswith(": ") and _WORD.fullmatch(text, start, end):
+        return False
+    return bool(NAMED_SECRET.search(before))
 
 
 def features(text: str, span: Span) -> list[float]:

@@ -1,5 +1,7 @@
 """Main text of invented pages."""
 
+import time
+
 import pytest
 
 from carnet.llm.html_text import extract_main_text, main_text
@@ -54,3 +56,20 @@ def test_pages_keep_their_other_columns(spark):
     got = {r.page_id: r for r in extract_main_text(pages).collect()}
     assert got[4].text == PAGES[4][1] and got[4].n_chars == len(PAGES[4][1]) and got[9].n_chars == 99_999
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_ids_inside_an_article_do_not_remove_its_parts():
+    parts = [f'<h2 id="search-algorithms">Search</h2><p>{LONG}</p>', f'<section id="related-work"><p>{LONG * 2}</p></section>']
+    page = f'<article class="post"><p>{LONG}</p>{"".join(parts)}<section id="comments"><p>{LONG}</p></section><div class="share-buttons">Share</div></article>'
+    assert main_text(page) == f"{LONG.strip()}\nSearch\n{LONG.strip()}\n{(LONG * 2).strip()}"
+
+
+@pytest.mark.parametrize("part", ["<div>x", "<b>x", "<p><b>x", "<section>x</div>", "<i><b>x</i>", "<div><b><p>x", "<li>x</ul>", "<a>x"])
+def test_time_grows_with_the_page_when_tags_are_not_closed(part):
+    def seconds(n):
+        start = time.perf_counter()
+        main_text("<i><div>" + part * n)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01) and seconds(40_000) < 5

@@ -92,3 +92,9 @@ def test_odd_rows_and_redaction(spark, model):
     assert clean[3] == "mail <email> or <ip>, x" and clean[1] is None and clean[2] == ""
     assert pd.redact(docs, model).columns == docs.columns and pd.redact(docs.limit(0), model).count() == 0
     assert pd.fit(docs.limit(0)).trees is None
+
+
+@pytest.mark.parametrize("text", ["The secret: never give up", "def login(password: str, n)", "token = tokenizer.next()", "secret = make_key(3)"])
+def test_prose_and_code_after_a_name_are_no_secrets(model, text):
+    assert model.spans(text) == pd.PersonalDataModel(None, {}).spans(text) == []
+    assert pd.PersonalDataModel(None, {}).spans("password: hunter2 and pwd: 'word'") == [(10, 17, "secret"), (28, 32, "secret")]
