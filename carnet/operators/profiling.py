@@ -50,16 +50,23 @@ def null_counts(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFram
     return _stack(agg, structs)
 
 
+def row_fingerprint(cols: Sequence[str]) -> list[Column]:
+    """Two independent hashes of a row. Hashing skips nulls, so their places are hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    return [F.xxhash64(F.lit(seed), nulls, *cols).alias(f"hash{seed}") for seed in (1, 2)]
+
+
 def quality_counts(df: DataFrame, table_name: str, cols: Sequence[str], key: str) -> DataFrame:
     """Rows, columns, exact duplicate rows, duplicate keys and columns holding nulls.
 
     Duplicates are rows beyond the first among equal rows (null equal to null),
     counted as rows minus distinct groups. Each distinct count is a grouped
-    aggregate with map-side combining, never a collect.
+    aggregate with map-side combining, never a collect. Whole rows are told apart by a
+    fingerprint of 128 bits, so that only 16 bytes of each are shuffled.
     """
     base = df.select(*cols)
     # distinct counts as scalar subqueries: each is a grouped aggregate reduced to one number
-    distinct_rows = base.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = base.select(*row_fingerprint(cols)).distinct().agg(F.count(F.lit(1))).scalar()
     distinct_keys = base.select(key).distinct().agg(F.count(F.lit(1))).scalar()
     totals = base.agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +36,33 @@ def correlation(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """All ordered pairs of ``cols`` with pairwise-complete Pearson correlation.
+    """All ordered pairs of ``cols`` with pairwise-complete Pearson correlation; null as for ``pearson``.
 
-    Only the upper triangle and diagonal are aggregated (one pass); the lower
-    triangle mirrors it, since r(x, y) = r(y, x) on the same complete rows.
+    One pass adds up plain sums and products, once for each pattern of nulls: rows of one pattern are complete for the
+    same pairs, so a column's own sums serve all its pairs. What is left, at most a row a pattern, is put together by
+    pair. Values are first shifted by about their mean, which changes no result but keeps the sums accurate.
     """
-    unique = list(itertools.combinations_with_replacement(cols, 2))
-    agg = df.agg(*[pearson(x, y).alias(f"r{i}") for i, (x, y) in enumerate(unique)])
-    index = {pair: i for i, pair in enumerate(unique)}
-    structs = []
-    for x in cols:
-        for y in cols:
-            i = index.get((x, y), index.get((y, x)))
-            structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), round2(F.col(f"r{i}")).alias("r")))
-    return agg.select(F.inline(F.array(*structs)))
+    pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    mask = sum((F.when(F.col(f"v{i}").isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(1, len(cols))), F.when(F.col("v0").isNull(), 1).otherwise(0))
+    middle = values.limit(1000).agg(*[F.avg(f"v{i}") for i in range(len(cols))]).first()
+    shifted = values.select(mask.cast("long").alias("nulls"), *[(F.col(f"v{i}") - F.lit(middle[i] or 0.0)).alias(f"v{i}") for i in range(len(cols))])
+    sums = shifted.groupBy("nulls").agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        *[f(f"v{i}").alias(f"{name}{i}") for i in range(len(cols)) for name, f in (("s", F.sum), ("lo", F.min), ("hi", F.max))],
+        *[F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"p{i}_{j}") for i, j in pairs])
+
+    def of_pair(i: int, j: int) -> Column:
+        own = {"n": "n", "sx": f"s{i}", "sy": f"s{j}", "sxx": f"p{i}_{i}", "syy": f"p{j}_{j}", "sxy": f"p{i}_{j}", "lx": f"lo{i}", "hx": f"hi{i}", "ly": f"lo{j}", "hy": f"hi{j}"}
+        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), *[F.col(column).alias(name) for name, column in own.items()])
+
+    complete = sums.select(F.inline(F.array(*[of_pair(i, j) for i, j in pairs]))).where("sxy is not null")
+    total = complete.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                                           *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")])
+    r = F.expr("case when lx < hx and ly < hy then (sxy - sx * sy / n) / sqrt((sxx - sx * sx / n) * (syy - sy * sy / n)) end")
+    known = total.select("i", "j", r.alias("r"))
+    grid = df.sparkSession.createDataFrame([(x, y, min(i, j), max(i, j)) for i, x in enumerate(cols) for j, y in enumerate(cols)], "x string, y string, i int, j int")
+    return grid.join(known, ["i", "j"], "left").select("x", "y", round2(F.col("r")).alias("r"))
 
 
 def _bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -62,34 +75,25 @@ def _widen(lo, hi):
     return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
 
 
-def _bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float] | None]:
-    """Minimum and maximum of each column from one aggregate pass (one row reaches the
-    driver); None for a column without values."""
-    row = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                 *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-    return {c: (None if row[f"lo{i}"] is None else _widen(float(row[f"lo{i}"]), float(row[f"hi{i}"])))
-            for i, c in enumerate(cols)}
-
-
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20, finish: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> DataFrame:
     """Counts of each column's non-null values in ``bins`` equal-width bins, empty bins included.
 
-    Two passes whatever the number of columns: one aggregate gives every
-    column's bounds (a single row, used as literals), and one grouped count over
-    the columns unpivoted gives the non-empty bins, combined map-side. Empty bins
+    The rows are read once, whatever the number of columns: they are counted by distinct value, combined
+    map-side. ``finish`` may write these counts to a table and read them back; bounds (one row for each
+    column, used as literals) and bins both follow from them. Empty bins
     come from a generated grid per column, so a column with values has exactly
     ``bins`` rows and a column without values has none.
     """
-    bounds = {c: b for c, b in _bounds(df, cols).items() if b is not None}
     spark = df.sparkSession
-    if not bounds:
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]))).where(F.col("v").isNotNull())
+    values = finish(long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")))
+    found = {c: _widen(lo, hi) for c, lo, hi in values.groupBy("column_name").agg(F.min("v"), F.max("v")).collect()}
+    present = [c for c in cols if c in found]
+    if not present:
         return spark.createDataFrame([], "column_name string, bin int, bin_lo double, bin_hi double, n bigint")
-    present = list(bounds)
-    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
-                                         for c in present]))).where(F.col("v").isNotNull())
-    lo = _pick(F.col("column_name"), {c: F.lit(bounds[c][0]) for c in present})
-    hi = _pick(F.col("column_name"), {c: F.lit(bounds[c][1]) for c in present})
-    counts = long.groupBy("column_name", _bin(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    lo = _pick(F.col("column_name"), {c: F.lit(found[c][0]) for c in present})
+    hi = _pick(F.col("column_name"), {c: F.lit(found[c][1]) for c in present})
+    counts = values.groupBy("column_name", _bin(F.col("v"), lo, hi, bins).alias("bin")).agg(F.sum("n").alias("n"))
     grid = spark.createDataFrame([(c, k) for c in present for k in range(1, bins + 1)], "column_name string, bin int")
     width = (hi - lo) / bins
     return grid.join(counts, ["column_name", "bin"], "left").select(

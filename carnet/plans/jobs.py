@@ -91,7 +91,7 @@ def impute_group_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_group_median_impute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group-median imputation from bounded quantile sketches, for groups too large for exact medians."""
-    return students.approx_impute_group_median(_through(spark, source_dir, "impute_mode"))
+    return students.approx_impute_group_median(_through(spark, source_dir, "impute_mode"), _checkpointed(spark))
 
 
 def impute_scholarship_mode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,13 +152,17 @@ def master_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return _master(spark, source_dir)
 
 
-def scored_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The master table with ``risk_score`` and ``risk_level``."""
-    return gold.scored(master_table(spark, source_dir))
+#: The student columns that a risk score is made of.
+RISK_INPUTS = ("average_score", "attendance_pct", "study_hours_per_day")
+
+
+def _scored_master(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The master table with ``risk_score`` and ``risk_level``, of students only ``columns`` and what these take."""
+    return gold.scored(_master(spark, source_dir, "school_id", *RISK_INPUTS, *columns))
 
 
 def risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = gold.scored(_silver(spark, source_dir, "student_id", "average_score", "attendance_pct", "study_hours_per_day"))
+    out = gold.scored(_silver(spark, source_dir, "student_id", *RISK_INPUTS))
     return out.select("src_file", "src_line", "student_id", "risk_score", "risk_level")
 
 
@@ -203,11 +207,11 @@ def kpi_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.kpi_risk(scored_master(spark, source_dir))
+    return gold.kpi_risk(_scored_master(spark, source_dir, "student_id"))
 
 
 def success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.success_rate(scored_master(spark, source_dir))
+    return gold.success_rate(_master(spark, source_dir, "school_id", "status", *[c for c in rules.SUCCESS_DIMENSIONS if c in rules.STUDENT_COLUMNS]))
 
 
 def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,16 +219,16 @@ def kpi_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_band_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.risk_band_confusion(scored_master(spark, source_dir))
+    return gold.risk_band_confusion(_scored_master(spark, source_dir, "status"))
 
 
 def risk_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.risk_by_region(scored_master(spark, source_dir))
+    return gold.risk_by_region(_scored_master(spark, source_dir))
 
 
 def risk_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the fixed risk score ranks non-passing students above passing ones."""
-    rows = scored_master(spark, source_dir).where(F.col("risk_score").isNotNull() & F.col("status").isNotNull())
+    rows = _scored_master(spark, source_dir, "status").where(F.col("risk_score").isNotNull() & F.col("status").isNotNull())
     return stats.ranking_auc(rows, "risk_score", F.col("status") != F.lit(rules.PASSED))
 
 
@@ -343,8 +347,9 @@ def group_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def group_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scholarship values within each parent-education group, nulls ignored."""
-    df = _through(spark, source_dir, "impute_group_median")
+    """Scholarship values within each parent-education group, nulls ignored, as the scholarship's imputation finds them."""
+    columns = ("parent_education", "scholarship")
+    df = students.students_through(students_raw(spark, source_dir), "impute_mode", _checkpointed(spark), columns)
     return (
         df.where(F.col("parent_education").isNotNull() & F.col("scholarship").isNotNull())
         .groupBy("parent_education", "scholarship").agg(F.count(F.lit(1)).alias("n"))
@@ -357,11 +362,11 @@ def correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.correlation_matrix(_silver(spark, source_dir), rules.CORRELATION_COLUMNS)
+    return stats.correlation_matrix(_silver(spark, source_dir, *rules.CORRELATION_COLUMNS), rules.CORRELATION_COLUMNS)
 
 
 def histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.histogram(_through(spark, source_dir, "null_out_of_range"), rules.HISTOGRAM_COLUMNS, bins=20)
+    return stats.histogram(_through(spark, source_dir, "null_out_of_range"), rules.HISTOGRAM_COLUMNS, bins=20, finish=_checkpointed(spark))
 
 
 def density_curve(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -672,7 +677,7 @@ def imputation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     cleaned = _through(spark, source_dir, "gender_from_first_name")
     flagged = cleaned.withColumns({f"__was_null_{c}": F.col(c).isNull() for c in IMPUTED_COLUMNS})
-    silver = students.impute_students(_checkpointed(spark)(flagged))
+    silver = students.impute_students(_checkpointed(spark)(flagged), materialize=_checkpointed(spark))
     aggs = []
     for i, c in enumerate(IMPUTED_COLUMNS):
         was = F.col(f"__was_null_{c}")

@@ -78,8 +78,8 @@ def impute_group_median(df: DataFrame, finish: Callable[[DataFrame], DataFrame]
     return imputation.impute_group_median(df, {c: by for c, by in MEDIAN_GROUPS.items() if c in df.columns}, finish=finish)
 
 
-def approx_impute_group_median(df: DataFrame) -> DataFrame:
-    return imputation.impute_group_median(df, MEDIAN_GROUPS, approximate=True)
+def approx_impute_group_median(df: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda stats: stats) -> DataFrame:
+    return imputation.impute_group_median(df, MEDIAN_GROUPS, approximate=True, finish=finish)
 
 
 def impute_scholarship_mode(df: DataFrame) -> DataFrame:
