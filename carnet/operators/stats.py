@@ -42,27 +42,21 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     same pairs, so a column's own sums serve all its pairs. What is left, at most a row a pattern, is put together by
     pair. Values are first shifted by about their mean, which changes no result but keeps the sums accurate.
     """
-    pairs = list(itertools.combinations_with_replacement(range(len(cols)), 2))
+    each, pairs = range(len(cols)), list(itertools.combinations_with_replacement(range(len(cols)), 2))
     values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    mask = sum((F.when(F.col(f"v{i}").isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i in range(1, len(cols))), F.when(F.col("v0").isNull(), 1).otherwise(0))
-    middle = values.limit(1000).agg(*[F.avg(f"v{i}") for i in range(len(cols))]).first()
-    shifted = values.select(mask.cast("long").alias("nulls"), *[(F.col(f"v{i}") - F.lit(middle[i] or 0.0)).alias(f"v{i}") for i in range(len(cols))])
-    sums = shifted.groupBy("nulls").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        *[f(f"v{i}").alias(f"{name}{i}") for i in range(len(cols)) for name, f in (("s", F.sum), ("lo", F.min), ("hi", F.max))],
-        *[F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"p{i}_{j}") for i, j in pairs])
-
-    def of_pair(i: int, j: int) -> Column:
-        own = {"n": "n", "sx": f"s{i}", "sy": f"s{j}", "sxx": f"p{i}_{i}", "syy": f"p{j}_{j}", "sxy": f"p{i}_{j}", "lx": f"lo{i}", "hx": f"hi{i}", "ly": f"lo{j}", "hy": f"hi{j}"}
-        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), *[F.col(column).alias(name) for name, column in own.items()])
-
-    complete = sums.select(F.inline(F.array(*[of_pair(i, j) for i, j in pairs]))).where("sxy is not null")
-    total = complete.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")],
-                                           *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")])
-    r = F.expr("case when lx < hx and ly < hy then (sxy - sx * sy / n) / sqrt((sxx - sx * sx / n) * (syy - sy * sy / n)) end")
-    known = total.select("i", "j", r.alias("r"))
+    middle = values.limit(1000).agg(*[F.avg(f"v{i}") for i in each]).first()
+    mask = " || ".join(f"if(v{i} is null, '1', '0')" for i in each)
+    shifted = values.selectExpr(f"{mask} as nulls", *[f"v{i} - {middle[i] or 0.0!r}D as v{i}" for i in each])
+    sums = shifted.groupBy("nulls").agg(F.expr("double(count(*)) as n"), *[
+        F.expr(f"{f}(v{i}) as {f}{i}") for i in each for f in ("sum", "min", "max")], *[F.expr(f"sum(v{i} * v{j}) as p{i}_{j}") for i, j in pairs])
+    of_pairs = ", ".join(
+        f"struct({i} as i, {j} as j, n, sum{i} as sx, sum{j} as sy, p{i}_{i} as sxx, p{j}_{j} as syy, p{i}_{j} as sxy, "
+        f"min{i} as lx, max{i} as hx, min{j} as ly, max{j} as hy)" for i, j in pairs)
+    total = sums.selectExpr(f"inline(array({of_pairs}))").where("sxy is not null").groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")], *[F.min(c).alias(c) for c in ("lx", "ly")], *[F.max(c).alias(c) for c in ("hx", "hy")])
+    r = "case when lx < hx and ly < hy then (sxy - sx * sy / n) / sqrt((sxx - sx * sx / n) * (syy - sy * sy / n)) end as r"
     grid = df.sparkSession.createDataFrame([(x, y, min(i, j), max(i, j)) for i, x in enumerate(cols) for j, y in enumerate(cols)], "x string, y string, i int, j int")
-    return grid.join(known, ["i", "j"], "left").select("x", "y", round2(F.col("r")).alias("r"))
+    return grid.join(total.selectExpr("i", "j", r), ["i", "j"], "left").select("x", "y", round2(F.col("r")).alias("r"))
 
 
 def _bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
