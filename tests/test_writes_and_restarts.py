@@ -58,6 +58,27 @@ def test_land_csv_binds_by_header_name_and_checks_key(spark):
         land_csv(spark, folder, ["student_id", "status"], required=("student_id",))
 
 
+def test_large_files_are_split_only_where_records_end(spark):
+    folder = _new_dir() + "/landed here/day=1"  # names with spaces and equals signs
+    os.makedirs(folder)
+    rows = [(f"S{i}", "padded  " if i % 2 else 'said ""no"", twice') for i in range(5000)]
+    quoted = "".join(f'{i},"{text}"\r\n' for i, text in rows)
+    with open(f"{folder}/plain.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeffstudent_id,note\r\n" + quoted)
+    with open(f"{folder}/spanning.csv", "w", encoding="utf-8", newline="") as f:
+        f.write('note,student_id\n"two\n\nlines, one ""field""",T1\n"",T2\n')
+    open(f"{folder}/empty.csv", "w").close()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        landed = land_csv(spark, os.path.dirname(folder), ["student_id", "note"], required=("student_id",), null_tokens=["NULL"])
+        got, parts = sorted(map(tuple, landed.collect())), landed.where("student_id like 'S%'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts > 3
+    assert got == sorted([(i, text.replace('""', '"')) for i, text in rows] + [("T1", 'two\n\nlines, one "field"'), ("T2", "")])
+
+
 def test_publish_swaps_versions_atomically(spark):
     home = _new_dir()
     publish_table(spark, spark.range(3), "carnet_test_db", "t", home)
@@ -71,9 +92,14 @@ def test_publish_swaps_versions_atomically(spark):
     assert len(os.listdir(f"{home}/t")) == 3
 
 
+def _typed_database(spark):
+    """In a new folder for each run, as stored tables outlive the session."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS carnet_typed_db LOCATION '{_new_dir()}'")
+
+
 def _typed_table(spark, name, fmt="parquet"):
     """A warehouse table made by hand, with one row."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS carnet_typed_db")
+    _typed_database(spark)
     spark.sql(f"CREATE TABLE carnet_typed_db.{name} (ID INT COMMENT 'the key', MARK DECIMAL(5,2), DAY DATE) USING {fmt} "
               "COMMENT 'made by hand' TBLPROPERTIES ('team' = 'results')")
     spark.sql(f"INSERT INTO carnet_typed_db.{name} VALUES (1, 9.5, DATE'2024-01-01')")
@@ -119,7 +145,7 @@ def test_replacing_a_stored_table_of_other_columns_keeps_its_rows_under_another_
 
 def test_partitioned_tables_are_refused_before_anything_is_written(spark):
     home = _new_dir()
-    spark.sql("CREATE DATABASE IF NOT EXISTS carnet_typed_db")
+    _typed_database(spark)
     spark.sql("CREATE TABLE carnet_typed_db.parted (id BIGINT, p INT) USING parquet PARTITIONED BY (p)")
     with pytest.raises(ValueError, match="partitioned"):
         publish_table(spark, spark.range(2).selectExpr("id", "1 as p"), "carnet_typed_db", "parted", home, keep_definition=True)
