@@ -49,9 +49,9 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 def test_grade_statistics_are_broadcast(spark, data_dir):
     """Students are not shuffled by their few grades, even where only small tables may be broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
-    plan = _plan(jobs.score_quartiles_by_level(spark, f"{data_dir}/sf0.01"))
+    plans = [_plan(job(spark, f"{data_dir}/sf0.01")) for job in (jobs.score_quartiles_by_level, jobs.approx_group_median_impute, jobs.imputation_report)]
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
 
 
 def test_pass_rates_write_no_scratch(spark, data_dir):
