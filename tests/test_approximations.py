@@ -85,6 +85,24 @@ def test_logistic_fit_is_null_for_separated_classes(spark):
 
     df = spark.createDataFrame([(float(i), 1 if i > 5 else 0) for i in range(12)], "x double, y int")
     assert fit_logistic(df, ["x"], "y") is None
+    # both classes meet at x = 5 only, which still lets the slope grow without end
+    touching = df.unionByName(spark.createDataFrame([(5.0, 1), (5.0, 0)], df.schema))
+    assert fit_logistic(touching, ["x"], "y") is None
+    assert fit_logistic(df.selectExpr("x", "2 * x + 1 as x2", "int(x % 2) as y"), ["x", "x2"], "y") is None
+    assert fit_logistic(df.where("y = 1"), ["x"], "y") is None
+
+
+@pytest.mark.parametrize("unit", [1.0, 1e-12, 1e9])
+def test_logistic_fit_finds_steep_slopes_in_any_unit(spark, unit):
+    """One row in 4,000 lies on the wrong side, so the classes are almost separated but a maximum exists."""
+    from carnet.operators.scoring import fit_logistic
+
+    x = np.arange(4000) / 100
+    y = (x > 20).astype(int)
+    y[1990] = 1
+    got = fit_logistic(spark.createDataFrame(list(zip((x * unit).tolist(), y.tolist())), "x double, y int"), ["x"], "y")
+    p = 1 / (1 + np.exp(np.clip(-(got[0] + got[1] * unit * x), -700, 700)))
+    assert got[1] * unit > 5 and abs((y - p).sum()) < 1e-6 and abs(((y - p) * x).sum()) < 1e-5
 
 
 def test_density_matches_direct_sum(spark, source):
