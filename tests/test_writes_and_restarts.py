@@ -168,6 +168,17 @@ def test_unchanged_refreshes_leave_one_version_and_old_ones_are_listed_after_a_w
     assert superseded_versions(spark, "carnet_test_db", "daily", home, at_once) == [first]
 
 
+def test_empty_tables_and_lost_versions_are_published(spark):
+    home = _new_dir()
+    publish = lambda rows: publish_table(spark, rows, "carnet_test_db", "small", home)
+    for rows in (spark.range(0), spark.createDataFrame([], "id long"), spark.range(5).where(F.lit(False)), spark.range(3).where("id > 7")):
+        publish(rows)
+        assert spark.table("carnet_test_db.small").count() == 0
+    first = publish(spark.range(5))
+    os.rename(first, f"{first}-moved")  # someone took the files away
+    assert publish(spark.range(5)) != first and spark.table("carnet_test_db.small").count() == 5
+
+
 def test_csv_exports_are_swapped_whole(spark):
     home = _new_dir()
     rows = [("a,\"b\"", 1.5), ("", None), (None, 2.0), (" x\ny ", -1.0)]
