@@ -141,7 +141,19 @@ def scatter_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int =
     )
 
 
-def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) -> DataFrame:
+def _spread_weights(df: DataFrame, col: str, lo: float, width: float) -> DataFrame:
+    """The rows' weights moved to points ``width`` apart: each row is shared by the two points beside it, more to the nearer one."""
+    place = (F.col(col).cast("double") - F.lit(lo)) / F.lit(width)
+    cells = (
+        df.where(F.col(col).isNotNull()).select(F.floor(place).alias("cell"), (place - F.floor(place)).alias("past"))
+        .groupBy("cell").agg(F.count("*").alias("rows"), F.sum("past").alias("past"))
+    )
+    return cells.select(F.inline(F.array(
+        F.struct((F.lit(lo) + F.col("cell") * F.lit(width)).alias("v"), (F.col("rows") - F.col("past")).alias("w")),
+        F.struct((F.lit(lo) + (F.col("cell") + 1) * F.lit(width)).alias("v"), F.col("past").alias("w")))))
+
+
+def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20, per_bandwidth: int | None = None) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid from its minimum to maximum.
 
     Bandwidth is s * n^(-1/5) with s the sample standard deviation. Values are
@@ -149,6 +161,10 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) ->
     (weighted by their counts) times grid points, not rows. ``scaled`` matches the
     density to a ``bins``-bin histogram of counts. No rows below 2 values or when
     all values are equal. The four statistics come from one aggregate row.
+
+    For continuous columns, which hardly repeat a value, set ``per_bandwidth``: the rows then count as lying on
+    points that many to a bandwidth apart, and the kernel sum runs over these. Each density is off by at most
+    1 / (8 * per_bandwidth^2) of the kernel's height, 1 / (bandwidth * sqrt(2 * pi)).
     """
     st = df.agg(F.count(col).alias("n"), F.stddev_samp(col).alias("s"), F.min(col).alias("lo"),
                 F.max(col).alias("hi")).first()
@@ -157,7 +173,10 @@ def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) ->
         return df.sparkSession.createDataFrame([], schema)
     n, s, lo, hi = st["n"], float(st["s"]), float(st["lo"]), float(st["hi"])
     h = s * n ** -0.2
-    weights = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    if per_bandwidth:
+        weights = _spread_weights(df, col, lo, h / per_bandwidth)
+    else:
+        weights = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("w"))
     grid_x = F.lit(lo) + (F.col("k") - 1) * F.lit((hi - lo) / (points - 1))
     contributions = (
         weights.select("v", "w", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k"))

@@ -15,6 +15,7 @@ from carnet import rules
 from carnet.functions import mean_round2, round2, utc_day, week_monday
 from carnet.operators import joins, kpis, profiling, scoring, stats
 from carnet.operators.cleaning import first_token_label
+from carnet.operators.selection import continuous_group_medians
 from carnet.plans import gold, students
 from carnet.session import checkpoint_root, output_dir, scratch_dir
 from carnet.sources.tables import read_table, regions_raw, schools_raw, students_raw
@@ -466,6 +467,32 @@ def risk_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("src_file", "src_line", "student_id", p.alias("p"), "risk_score")
 
 
+def _modelled_risk(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Complete ``rows`` with ``p``, the probability of not passing by the logistic model fitted to them."""
+    features = list(RISK_INPUTS)
+    kept = _checkpointed(spark)(rows)
+    coefs = scoring.fit_logistic(_model_rows(spark, kept, features), features, "__y")
+    p = scoring.logistic_probability(features, coefs) if coefs is not None else F.lit(None).cast("double")
+    return kept.dropna(subset=features).withColumn("p", p)
+
+
+def modelled_risk_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median modelled risk of not passing per region, highest first: the typical student, whom a few extreme cases don't move.
+
+    A student counts once per region, however often the registry lists the school.
+    """
+    risk = _modelled_risk(spark, _silver(spark, source_dir, "school_id", "status", *RISK_INPUTS).select("school_id", "status", *RISK_INPUTS))
+    placed = risk.join(_schools(spark, source_dir).select("school_id", "region").distinct(), "school_id")
+    medians = continuous_group_medians(placed, "region", ["p"], _checkpointed(spark), prefix="median_")
+    return medians.orderBy(F.desc("median_p"), "region")
+
+
+def modelled_risk_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Density of the modelled risk of not passing, to choose the thresholds of risk bands."""
+    risk = _modelled_risk(spark, _silver(spark, source_dir, "status", *RISK_INPUTS).select("status", *RISK_INPUTS))
+    return stats.density_curve(risk, "p", points=200, bins=20, per_bandwidth=32)
+
+
 # ---------------------------------------------------------------- raw-data profiles
 
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
