@@ -9,7 +9,9 @@ put together from one random codeword for each half of the (randomly turned) dim
 So all directions that a vector passes are found from the cosines with the codewords alone
 (list decoding), not with every direction. Several independent codes make up for each other's misses.
 
-Vectors are joined on the filters they share, and every pair in a filter is verified by its
+Vectors are joined on the filters they share, in two steps. First only a short sketch of each vector goes to
+its filters: the sides of ``SKETCH_BITS`` random planes on which it lies. Most vectors turn out to have no likely partner in
+a filter and leave it. The others follow with all their components, and every pair in a filter is verified by its
 cosine in double precision. The number of directions grows with the number of vectors, so
 that a filter holds about as many at any size.
 """
@@ -27,6 +29,9 @@ from pyspark.sql import types as T
 
 from carnet.llm.batches import whole_keys
 from carnet.llm.components import connected_components, find, unite
+from carnet.session import scratch_dir
+
+SKETCH_BITS = 128
 
 
 class ProductCodes:
@@ -119,34 +124,86 @@ def embedding_duplicates(
 
 def _links(classes: DataFrame, code: ProductCodes, min_cosine: float, block_rows: int) -> DataFrame:
     """(class, n, near): linked vectors to add up by class, and links that join all that is linked."""
-    fields = ["label", "class", "copies", "vector"]
-    source = classes.select(*fields)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = max(1, (1 << 22) // code.words)
-        for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
-            passed = code.decode(_unit_vectors(batch.column("vector")))
-            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * passed.shape[1]
-            caps = pa.ListArray.from_arrays(pa.array(ends), pa.array(passed.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, caps], names=[*fields, "caps"])
-
-    decoded = source.mapInArrow(decode, T.StructType(source.schema.fields + [T.StructField("caps", T.ArrayType(T.LongType()))]))
-    members = decoded.withColumn("cap", F.explode("caps"))
-    full = (
-        members.groupBy(F.col("label").alias("full_label"), F.col("cap").alias("full_cap")).count()
-        .where(F.col("count") > block_rows).withColumn("blocks", F.ceil(F.col("count") / block_rows))
-    )
+    sketched = _written(classes.select("class", "label", "vector").mapInArrow(
+        lambda batches: _sketch(batches, code), T.StructType([
+            classes.schema["class"], classes.schema["label"], *[T.StructField(f"side{i}", T.LongType()) for i in range(SKETCH_BITS // 64)],
+            T.StructField("caps", T.ArrayType(T.LongType()))])))
+    # a filter and a label make one name; should two ever share a name, their members only meet in vain
+    members = sketched.withColumn("cap", F.explode(F.transform("caps", lambda cap: F.xxhash64("label", cap)))).drop("caps", "label")
+    most = _most_sides(min_cosine)
+    likely = _in_blocks(members, members, block_rows).drop("block", "meets_itself").mapInArrow(
+        lambda batches: _with_likely_partner(batches, most), "class long, cap long")
+    partners = _written(likely.groupBy("class").agg(F.collect_set("cap").alias("caps")))
+    near = classes.select("label", "class", "copies", "vector").join(partners, "class").withColumn("cap", F.explode("caps"))
+    ordered = _in_blocks(near, partners.select(F.explode("caps").alias("cap")), block_rows)
+    return ordered.mapInArrow(lambda batches: _verify(batches, min_cosine), "class long, n long, near long")
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written once and read back, so that its size is known when joins are planned."""
+    path = scratch_dir(df.sparkSession, "caps")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _in_blocks(members: DataFrame, caps: DataFrame, block_rows: int) -> DataFrame:
+    """``members`` sorted by ``key``, which names those that meet: all of a filter or, of a large one, two of its blocks.
+
+    ``caps`` holds the column cap of the same rows, to count them.
+    """
+    full = _written(
+        caps.groupBy(F.col("cap").alias("full_cap")).count().where(F.col("count") > block_rows)
+        .select("full_cap", F.ceil(F.col("count") / block_rows).alias("blocks")))
     dealt = (
-        members.join(full, (F.col("label") == F.col("full_label")) & (F.col("cap") == F.col("full_cap")), "left")
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        members.join(full, F.col("cap") == F.col("full_cap"), "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))  # each block meets each
-        .withColumn("key", F.xxhash64("label", "cap", F.least("block", "other"), F.greatest("block", "other")))
+        .withColumn("key", F.xxhash64("cap", F.least("block", "other"), F.greatest("block", "other")))
         .withColumn("meets_itself", F.col("block") == F.col("other"))
-        .select("key", "label", "cap", "block", "meets_itself", "class", "copies", "vector", "caps")
     )
-    ordered = dealt.repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(lambda batches: _verify(batches, min_cosine), "class long, n long, near long")
+    return dealt.drop("full_cap", "blocks", "other").repartition("key").sortWithinPartitions("key")
+
+
+def _most_sides(min_cosine: float) -> int:
+    """How many sketch bits may differ for a pair to be likely.
+
+    A plane parts two vectors with probability angle / pi. Six standard deviations above the mean miss
+    about one link in a million.
+    """
+    parted = math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi
+    return math.ceil(SKETCH_BITS * parted + 6 * math.sqrt(SKETCH_BITS * parted * (1 - parted)))
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], code: ProductCodes) -> Iterator[pa.RecordBatch]:
+    """class, label, the sides of the planes as whole numbers, and the filters passed."""
+    rows, planes = max(1, (1 << 22) // code.words), None
+    for batch in (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows)):
+        unit = _unit_vectors(batch.column("vector"))
+        if planes is None:
+            planes = np.random.default_rng(43).standard_normal((unit.shape[1], SKETCH_BITS))
+        sides = np.packbits(unit @ planes > 0, axis=1).view(np.int64)
+        passed = code.decode(unit)
+        ends = np.arange(batch.num_rows + 1, dtype=np.int32) * passed.shape[1]
+        caps = pa.ListArray.from_arrays(pa.array(ends), pa.array(passed.ravel()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("class"), batch.column("label"), *[pa.array(side.copy()) for side in sides.T], caps],
+            names=["class", "label", *[f"side{i}" for i in range(sides.shape[1])], "caps"])
+
+
+def _with_likely_partner(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The members of each filter whose sketch differs from another member's in ``most`` bits or fewer."""
+    for table in whole_keys(batches, "key"):
+        keys, names, caps = (table[c].to_numpy() for c in ("key", "class", "cap"))
+        sides = np.stack([table[f"side{i}"].to_numpy() for i in range(SKETCH_BITS // 64)]).view(np.uint64)
+        edges = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+        likely = np.zeros(len(keys), dtype=bool)
+        for start, end in zip(edges, edges[1:]):
+            if end - start > 1:
+                group = sides[:, start:end]
+                differ = np.bitwise_count(group[:, :, None] ^ group[:, None]).sum(axis=0, dtype=np.uint16)
+                likely[start:end] = (differ <= most).sum(axis=1) > 1  # each is equal to itself
+        if likely.any():
+            yield pa.RecordBatch.from_arrays([pa.array(names[likely]), pa.array(caps[likely])], names=["class", "cap"])
 
 
 def _unit_vectors(column: pa.Array) -> np.ndarray:
