@@ -7,7 +7,7 @@ curve are neighbours in every column, so each shard covers a small range of each
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,17 +44,40 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.element_at(F.transform(F.array(summed), finish), 1)  # of one array, so that it is computed once
 
 
-def _ordered_number(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does: text by its first seven bytes, null first."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        digits = F.rpad(F.substring(F.hex(F.encode(df[name], "UTF-8")), 1, 14), 14, "0")
-        return F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(-1.0))
+def _is_text(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, T.StringType)
+
+
+def _ordered(df: DataFrame, name: str) -> Column:
+    """What the column's cells are cut by: whole texts in byte order, null as the empty one; else numbers, null first and NaN last."""
+    if _is_text(df, name):
+        return F.coalesce(df[name], F.lit(""))
     return F.coalesce(F.nanvl(df[name].cast("double"), F.lit(float("inf"))), F.lit(float("-inf")))
 
 
-def _cell(number: Column, bounds: list[float]) -> Column:
-    """How many of the bounds lie below the number."""
-    return F.size(F.filter(F.array(*[F.lit(v).cast("double") for v in bounds]), lambda bound: bound < number))
+def _text_bounds(values: DataFrame, cells: int) -> list[str]:
+    """The texts that cut the rows of the single column ``value`` into ``cells`` of about equal count.
+
+    Rows are counted by text first, so that a frequent one costs no more than a rare one. The distinct texts are put in order
+    by ranges, and only the row counts of these ranges are added up in one place.
+    """
+    ordered = (
+        values.groupBy("value").agg(F.count("*").alias("rows")).repartitionByRange("value")
+        .withColumn("part", F.spark_partition_id()).checkpoint()
+    )
+    parts = ordered.groupBy("part").agg(F.sum("rows").alias("rows")).selectExpr(
+        "part", "sum(rows) over (order by part) - rows as before", "sum(rows) over () as total")
+    upto = F.sum("rows").over(Window.partitionBy("part").orderBy("value")) + F.col("before")
+    placed = ordered.join(F.broadcast(parts), "part").withColumn("upto", upto)  # one row for each partition
+    cuts = placed.agg(*[F.min(F.when(F.col("upto") * cells >= F.col("total") * i, F.col("value"))).alias(f"cut{i}") for i in range(1, cells)])
+    return [cut for cut in cuts.first() if cut is not None]
+
+
+def _cell(value: Column, bounds: list[float] | list[str]) -> Column:
+    """How many of the bounds lie below the value."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(v) for v in bounds]), lambda bound: bound < value))
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, bits: int = 5, tie: str | None = None) -> DataFrame:
@@ -64,10 +87,12 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, bits: int
     rows may stand in any order. Nulls take the lowest cell. The input is shuffled once, by
     range; only the row counts of its partitions are added up in one place.
     """
-    numbers = [_ordered_number(df, d) for d in dimensions]
     inner = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = df.agg(*[F.percentile_approx(x, inner, 10_000).alias(f"b{i}") for i, x in enumerate(numbers)]).first()
-    cells = [_cell(x, b or []) for x, b in zip(numbers, bounds)]
+    numbers = [d for d in dimensions if not _is_text(df, d)]
+    found = df.agg(*[F.percentile_approx(_ordered(df, d), inner, 10_000) for d in numbers]).first() if numbers else []
+    bounds = dict(zip(numbers, found)) | {
+        d: _text_bounds(df.select(_ordered(df, d).alias("value")), 1 << bits) for d in dimensions if _is_text(df, d)}
+    cells = [_cell(_ordered(df, d), bounds[d]) for d in dimensions]
     everything = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), hilbert_index(cells, bits).alias("curve"))
     order = ["curve", *([F.col("row")[tie]] if tie else [])]
     placed = (

@@ -30,3 +30,14 @@ def test_runs_are_equal_gapless_and_narrow(spark):
     assert (counts["min"] == 0).all() and (counts["max"] == counts["count"] - 1).all() and not placed.duplicated(["shard", "slot"]).any()
     assert placed.groupby("shard").lang.nunique().mean() < 3
     assert shards.hilbert_shards(df.limit(0), ["lang", "size"], 8).count() == 0
+
+
+def test_long_common_starts_still_narrow_the_shards(spark):
+    start = "https://example.org/archive/of/pages/"
+    rows = [(i, f"{start}{i * 7919 % 2000:05d}" if i % 50 else None, float(i % 97)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, url string, size double")
+    placed = shards.hilbert_shards(df, ["url", "size"], shards=16, tie="doc_id").toPandas().dropna()
+    spans = placed.assign(at=placed.url.str[len(start):].astype(int)).groupby("shard")["at"].agg(lambda v: v.max() - v.min())
+    assert spans.mean() < 2000 / 3
+    alone = shards.hilbert_shards(df, ["url"], shards=4).toPandas().dropna().groupby("shard").url.agg(["min", "max"])
+    assert all(alone["min"].iloc[i + 1] > alone["max"].iloc[i] for i in range(3))
