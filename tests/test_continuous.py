@@ -43,6 +43,13 @@ def test_medians_are_exact_however_values_are_spread(spark, written):
     assert continuous_group_medians(df.limit(0), "g", ["x"], written).count() == 0
 
 
+def test_medians_of_a_million_distinct_values_a_group(spark, written):
+    n = 1_000_003  # prime, so that the multiples of 7919 are a permutation of 0 to n - 1
+    df = spark.range(2 * n).selectExpr("id div {n} as g".format(n=n), "pow(double(id * 7919 % {n}), 3) - id div {n} as x".format(n=n))
+    got = {r.g: r.x for r in continuous_group_medians(df, "g", ["x"], written).collect()}
+    assert got == {0: float(n // 2) ** 3, 1: float(n // 2) ** 3 - 1}
+
+
 def direct_density(values, at):
     """Density at each point summed over all values, and the height of one kernel."""
     h = values.std(ddof=1) * len(values) ** -0.2
