@@ -1,8 +1,8 @@
 """Incremental, resumable merge of landed files into a bronze table with one row per student id.
 
-Each landing day is committed first: its new files and their earliest row per student id. A commit counts only once
+Each landing day is committed first, oldest day first: its new files and their rows. A commit counts only once
 its ``_COMMITTED`` marker exists, which is written last, so each day commits entirely or not at all, and what a
-stop left behind is never read. A file that lands late, for a day that was merged long ago, gets a further
+stop left behind is never read. The days of a backlog are written together, so that their number hardly matters. A file that lands late, for a day that was merged long ago, gets a further
 commit of that day.
 
 The table itself lies in buckets by a hash of the id. Once the days are committed, each bucket that they touch is
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,28 @@ def pending_files(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame
 
 def merge_day(spark: SparkSession, raw: DataFrame, target: str, day: dt.date) -> None:
     """Commit the files of one landing day that are not merged yet."""
-    start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-    rows = raw.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1))))
-    folder = f"{target}/commits/landing_day={day.isoformat()}/{uuid.uuid4().hex[:12]}"
-    pending_files(spark, rows, target).select("src_file", "landed_at").write.parquet(f"{folder}/files")
-    new = rows.join(spark.read.parquet(f"{folder}/files"), ["src_file", "landed_at"], "left_semi")
-    first = keep_first_by_key(new, ["student_id"], list(rules.ARRIVAL_ORDER))
-    first.select(*COLUMNS).write.parquet(f"{folder}/rows")
-    _finish(spark, folder)
+    merge_days(spark, raw, target, [day])
+
+
+def merge_days(spark: SparkSession, raw: DataFrame, target: str, days: Sequence[dt.date]) -> None:
+    """Commit the files landed from the first to the last of ``days`` that are not merged yet: one write for all, one commit a day."""
+    start, end = (dt.datetime.combine(d, dt.time(0), tzinfo=dt.timezone.utc) for d in (min(days), max(days) + dt.timedelta(days=1)))
+    rows = raw.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end)))
+    name = uuid.uuid4().hex[:12]
+    written = f"{target}/writing/{name}"
+    pending_files(spark, rows, target).repartition("landing_day").write.partitionBy("landing_day").parquet(f"{written}/files")
+    new = rows.join(spark.read.parquet(f"{written}/files").select("src_file", "landed_at"), ["src_file", "landed_at"], "left_semi")
+    dated = new.select(*COLUMNS, utc_day("landed_at").alias("landing_day"))
+    dated.hint("rebalance", F.col("landing_day")).write.partitionBy("landing_day").parquet(f"{written}/rows")
+    fs, path = _fs(spark, written)
+    for day in sorted(days):
+        folder = f"{target}/commits/landing_day={day.isoformat()}/{name}"
+        fs.mkdirs(_fs(spark, folder)[1])
+        for part in ("files", "rows"):
+            if not fs.rename(_fs(spark, f"{written}/{part}/landing_day={day.isoformat()}")[1], _fs(spark, f"{folder}/{part}")[1]):
+                raise OSError(f"could not move the {part} of {day} to {folder}")
+        _finish(spark, folder)
+    fs.delete(path, True)
 
 
 def compact(spark: SparkSession, target: str, buckets: int = 32) -> None:
@@ -126,16 +141,18 @@ def publish_merged(spark: SparkSession, target: str, database: str, name: str) -
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {parts}")
 
 
-def incremental_merge(spark: SparkSession, raw: DataFrame, target: str, stop_after: int | None = None, buckets: int = 32) -> DataFrame:
+def incremental_merge(spark: SparkSession, raw: DataFrame, target: str, stop_after: int | None = None, buckets: int = 32,
+                      days_at_once: int = 100) -> DataFrame:
     """Merge every landed file not yet in ``target``, oldest landing day first; returns the merged table.
 
     ``stop_after`` merges at most that many days in this call (to spread the work
-    or to exercise a restart).
+    or to exercise a restart). ``days_at_once`` are written together: as many have to be written again after a stop.
     """
     target = target.rstrip("/")
     days = pending_files(spark, raw, target).select("landing_day").distinct().orderBy("landing_day").limit(stop_after or 1_000_000)
-    for day, in days.collect():
-        merge_day(spark, raw, target, day)
+    pending = [day for day, in days.collect()]
+    for first in range(0, len(pending), days_at_once):
+        merge_days(spark, raw, target, pending[first:first + days_at_once])
     compact(spark, target, buckets)
     merged = merged_table(spark, target)
     return raw.select(*COLUMNS).where(F.lit(False)) if merged is None else merged

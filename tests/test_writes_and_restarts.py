@@ -14,6 +14,7 @@ from carnet.plans import jobs, students
 from carnet.sources.catalog import publish_csv, publish_table, published_version, superseded_versions
 from carnet.sources.csv import land_csv, read_csv_inferred, write_csv
 from carnet.sources.tables import read_typed
+from carnet.streaming import incremental
 from carnet.streaming.incremental import incremental_merge, merge_day, merged_table, publish_merged
 from oracle import normalise
 
@@ -247,6 +248,29 @@ def test_a_stop_between_commit_and_table_loses_nothing(spark):
     assert sorted(r.student_id for r in incremental_merge(spark, raw, target).collect()) == ["A", "B"]
 
 
+def test_a_backlog_of_days_takes_few_jobs_and_one_commit_a_day(spark, monkeypatch):
+    schema = ", ".join(f"{c} string" for c in rules.STUDENT_COLUMNS) + ", src_file string, src_line bigint, landed_at timestamp"
+    jobs_run = {}
+    for days in (3, 12):
+        raw = spark.createDataFrame(_landed([("A", f"day {d}", f"f{d}", d) for d in range(days, 0, -1)]), schema)
+        target = _new_dir()
+        spark.sparkContext.setJobGroup(f"merge of {days}", "")
+        assert [r.full_name for r in incremental_merge(spark, raw, target).collect()] == ["day 1"]
+        jobs_run[days] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge of {days}"))
+        assert len(os.listdir(f"{target}/commits")) == days
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs_run[12] < jobs_run[3] + 9
+
+    # a stop while days are being committed: the first stays, the others are merged by the next run
+    target, finish = _new_dir(), incremental._finish
+    monkeypatch.setattr(incremental, "_finish", lambda spark, folder: finish(spark, folder) if "-01/" in folder else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        incremental_merge(spark, raw, target)
+    monkeypatch.undo()
+    assert incremental.pending_files(spark, raw, target).count() == 11
+    assert [r.full_name for r in incremental_merge(spark, raw, target).collect()] == ["day 1"]
+
+
 def test_one_huge_mark_does_not_stop_the_means(spark):
     # 10.125 and 10.135 are ties at two places; 1e13 is a made-up outlier
     rows = [("a", 10.12), ("a", 10.13), ("b", 10.13), ("b", 10.14), ("c", 1e13), ("c", 0.0), ("d", None)]
