@@ -29,15 +29,38 @@ def _first_per_group(df: DataFrame, group_cols: Sequence[str], order_by: Sequenc
     return df.withColumn(_RN, F.row_number().over(window)).where(F.col(_RN) == 1).drop(_RN)
 
 
-def drop_duplicate_rows(df: DataFrame, data_cols: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+#: From so many rows on, a key is cut to one row per input partition before the shuffle.
+_MANY_ROWS = 50_000
+
+
+def _frequent(df: DataFrame, key: Column) -> list[int]:
+    """Values of the number ``key`` held by many rows, from a sketch of bounded size."""
+    top = df.select(key.alias("key")).agg(F.expr("approx_top_k(key, 1000, 65536)")).first()[0]
+    return [r["item"] for r in top or [] if r["count"] > _MANY_ROWS]
+
+
+def _first_of_few(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+    """``_first_per_group`` where most groups are single rows.
+
+    A group limit before the shuffle would remove next to nothing and sort, and so spill, every row. Only rows of
+    frequent keys get one; the others are shuffled as they come and sorted in their small partitions.
+    """
+    key = F.xxhash64(*group_cols)
+    frequent = _frequent(df, key)
+    rest = df.where(~key.isin(frequent)) if frequent else df
+    out = _first_per_group(rest.repartition(*group_cols), group_cols, order_by)
+    return out.unionByName(_first_per_group(df.where(key.isin(frequent)), group_cols, order_by)) if frequent else out
+
+
+def drop_duplicate_rows(df: DataFrame, data_cols: Sequence[str], order_by: Sequence[str | Column], few: bool = False) -> DataFrame:
     """One row per distinct combination of ``data_cols`` (null equal to null),
-    carrying the other columns of its earliest copy under ``order_by``."""
-    return _first_per_group(df, data_cols, order_by)
+    carrying the other columns of its earliest copy under ``order_by``. ``few``: most rows have no copy."""
+    return (_first_of_few if few else _first_per_group)(df, data_cols, order_by)
 
 
-def keep_first_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """The first row per key in ``order_by`` order; all-null keys form one group."""
-    return _first_per_group(df, keys, order_by)
+def keep_first_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], few: bool = False) -> DataFrame:
+    """The first row per key in ``order_by`` order; all-null keys form one group. ``few``: most keys have one row."""
+    return (_first_of_few if few else _first_per_group)(df, keys, order_by)
 
 
 def strip_strings(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:

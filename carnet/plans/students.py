@@ -30,11 +30,11 @@ ARRIVAL = list(rules.ARRIVAL_ORDER)  # ascending: landed_at, then src_file, then
 
 
 def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
-    return cleaning.drop_duplicate_rows(raw, rules.STUDENT_COLUMNS, ARRIVAL)
+    return cleaning.drop_duplicate_rows(raw, rules.STUDENT_COLUMNS, ARRIVAL, few=True)
 
 
 def keep_first_by_key(df: DataFrame) -> DataFrame:
-    return cleaning.keep_first_by_key(df, ["student_id"], ARRIVAL)
+    return cleaning.keep_first_by_key(df, ["student_id"], ARRIVAL, few=True)
 
 
 def strip_strings(df: DataFrame) -> DataFrame:

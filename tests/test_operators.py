@@ -188,3 +188,16 @@ def test_distinct_values_keep_null_and_preview_follows_order(spark):
     df = spark.createDataFrame([("b", 2), ("a", 1), (None, 3), ("a", 4)], "k string, pos int")
     assert sorted(col_values(kpis.distinct_values(df, "k"), "k"), key=str) == sorted(["a", "b", None], key=str)
     assert col_values(kpis.preview(df, 2, ["pos"]), "k") == ["a", "b"]
+
+
+def test_first_rows_of_rare_copies_sort_only_after_the_shuffle(spark, monkeypatch):
+    rows = [(None, 3), (None, 1), ("often", 2), ("often", 1), ("often", 5), ("once", 4)]
+    df = spark.createDataFrame(rows, "k string, at int")
+    rare = cleaning.keep_first_by_key(df, ["k"], ["at"], few=True)
+    _, shuffle, below = rare._jdf.queryExecution().sparkPlan().toString().partition("Exchange")
+    assert shuffle and "WindowGroupLimit" not in below and "Sort" not in below
+    monkeypatch.setattr(cleaning, "_MANY_ROWS", 1)  # null and "often" now count as frequent
+    often = cleaning.keep_first_by_key(df, ["k"], ["at"], few=True)
+    for first in (rare, often):
+        assert {tuple(r) for r in first.collect()} == {(None, 1), ("often", 1), ("once", 4)} and first.count() == 3
+    assert "Union" in often._jdf.queryExecution().optimizedPlan().toString()
