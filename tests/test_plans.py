@@ -1,5 +1,7 @@
 """Plan shape: Spark-native expressions, partial aggregation, no whole-table windows."""
 
+import re
+
 from carnet import session
 from carnet.plans import jobs
 
@@ -67,3 +69,12 @@ def test_cleaning_report_counts_duplicates_without_shuffling_whole_rows(spark, d
     jobs.cleaning_report(spark, f"{data_dir}/sf0.001")
     distinct = [df for df in counted if "Aggregate" in df._jdf.queryExecution().optimizedPlan().toString()]
     assert distinct and all(len(df.columns) <= 2 for df in distinct)
+
+
+def test_generated_cleaning_code_can_be_compiled(spark, data_dir, capsys):
+    """The JVM only interprets methods above 8,000 bytes."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    jobs.gender_from_first_name(spark, f"{data_dir}/sf0.001").explain("codegen")
+    spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
