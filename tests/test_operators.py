@@ -201,3 +201,18 @@ def test_first_rows_of_rare_copies_sort_only_after_the_shuffle(spark, monkeypatc
     for first in (rare, often):
         assert {tuple(r) for r in first.collect()} == {(None, 1), ("often", 1), ("once", 4)} and first.count() == 3
     assert "Union" in often._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_of_single_keys_are_not_shuffled(spark):
+    df = spark.range(3000).selectExpr("if(id < 2900, id, 7) as k", "id as at", "repeat(cast(id as string), 9) as text")
+    first = cleaning.keep_first_by_key(df, ["k"], ["at"], few=True)
+    assert sorted(r["at"] for r in first.collect()) == [*range(2900)]
+    plan = first._jdf.queryExecution().optimizedPlan()
+    shuffled = [node for node in _nodes(spark, plan) if node.nodeName() == "RepartitionByExpression" and "text" in node.output().mkString()]
+    counted = [spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, node).count() for node in shuffled]
+    assert counted and max(counted) < 200
+
+
+def _nodes(spark, plan):
+    children = plan.children()
+    return [plan, *[node for i in range(children.size()) for node in _nodes(spark, children.apply(i))]]
