@@ -11,9 +11,9 @@ values must be gone before any median or mode is taken.
 
 Keeping the first row per id on the raw rows gives the same rows as keeping it
 after exact deduplication: deduplication keeps the earliest copy of every row, and
-the earliest row of an id is such a copy. The chain therefore goes straight to one
-shuffle by id and skips the wider shuffle on all 19 columns; the deduplication
-step exists on its own for reports.
+the earliest row of an id is such a copy. The chain therefore goes straight to the
+first rows by id, for which only rows whose id comes again are shuffled; the
+deduplication step exists on its own for reports.
 """
 
 from __future__ import annotations
